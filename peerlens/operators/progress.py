@@ -514,19 +514,16 @@ def lucky_days_intended(
 ) -> DataFrame:
     """Days holding ``n`` or more consecutive successful checks in time order. Column: date.
 
-    Runs are found with the two-row-number method: within a day, a row's
-    position minus its position among Success rows is constant along a run.
+    A run of Success rows is identified by the number of other rows before it
+    in the day, a running count over one window.  Rows that tie on the order
+    are copies with the same value, so the count, unlike a pair of row
+    numbers, does not depend on how ties are broken.
     """
     rows = _day_outcomes(checks, tasks, reviews, autotests, xp)
-    order = _day_order()
+    w = Window.partitionBy("date").orderBy(*_day_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_succ = F.col("value") == "Success"
-    ranked = rows.withColumn("_succ", is_succ).select(
-        "date",
-        "_succ",
-        (
-            F.row_number().over(Window.partitionBy("date").orderBy(*order))
-            - F.row_number().over(Window.partitionBy("date", "_succ").orderBy(*order))
-        ).alias("_run"),
+    ranked = rows.select(
+        "date", is_succ.alias("_succ"), F.sum(F.when(is_succ, 0).otherwise(1)).over(w).alias("_run")
     )
     runs = ranked.where("_succ").groupBy("date", "_run").agg(F.count(F.lit(1)).alias("len"))
     return runs.where(F.col("len") >= int(n)).select("date").distinct()

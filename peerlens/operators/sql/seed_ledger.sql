@@ -1,0 +1,9 @@
+WITH everyone AS (SELECT DISTINCT nickname FROM peers WHERE nickname IS NOT NULL),
+new AS (SELECT DISTINCT nickname FROM peers WHERE nickname IS NOT NULL AND birthday IS NULL),
+pairs AS (
+  SELECT n.nickname AS checking_peer, e.nickname AS checked_peer FROM new AS n, everyone AS e WHERE n.nickname <> e.nickname
+  UNION
+  SELECT e.nickname, n.nickname FROM new AS n, everyone AS e WHERE n.nickname <> e.nickname)
+SELECT (SELECT coalesce(max(id), 0) FROM ledger) + row_number() OVER (ORDER BY checking_peer, checked_peer) AS id,
+       checking_peer, checked_peer, CAST(0 AS BIGINT) AS points_amount
+FROM pairs

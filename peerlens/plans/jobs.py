@@ -213,11 +213,16 @@ def xp_cap(spark: SparkSession, root: str) -> DataFrame:
     return integrity.xp_cap(*_t(spark, root, "xp", "checks", "tasks"))
 
 
+def _by_outcome(verdicts: DataFrame) -> DataFrame:
+    """Add the folder name accepted and rejected rows are written under."""
+    return verdicts.withColumn("outcome", F.when(F.col("accepted"), "accepted").otherwise("rejected"))
+
+
 def admit_xp(spark: SparkSession, root: str) -> DataFrame:
     """Judge the stored awards as a batch; write accepted and rejected awards."""
     verdicts = integrity.admit_xp(*_t(spark, root, "xp", "checks", "tasks", "reviews", "autotests"))
     out = run_folder(spark, "admit_xp")
-    verdicts.write.partitionBy("accepted").parquet(out)
+    _by_outcome(verdicts).write.partitionBy("outcome").parquet(out)
     return spark.read.parquet(out).select("id", "check_id", "xp_amount", "accepted", "reason")
 
 
@@ -225,7 +230,7 @@ def admit_gate_events(spark: SparkSession, root: str) -> DataFrame:
     """Judge the stored badge reads in id order; write accepted and rejected events."""
     (gate,) = _t(spark, root, "gate_events")
     out = run_folder(spark, "admit_gate_events")
-    _admit_gate_events(gate).write.partitionBy("accepted").parquet(out)
+    _by_outcome(_admit_gate_events(gate)).write.partitionBy("outcome").parquet(out)
     return spark.read.parquet(out).select("id", "accepted")
 
 

@@ -54,7 +54,8 @@ def _judge_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         state.update((fold.n, fold.last_entry, fold.last_exit, fold.entry_null, fold.last_id))
     out = rows[["id", "peer", "date", "time_s", "state"]].copy()
     out["accepted"] = accepted
-    yield out
+    # A repeated id is a copy of the row before it and keeps that row's verdict.
+    yield out[out["accepted"].notna()].astype({"accepted": bool})
 
 
 def start_gate_stream(
