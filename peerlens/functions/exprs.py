@@ -63,15 +63,22 @@ def state_rank(state: Column | str) -> Column:
 
 
 def hms(seconds: Column | str) -> Column:
-    """Seconds since midnight written as HH:mm:ss (NULL stays NULL)."""
+    """Seconds since midnight written as HH:mm:ss (NULL stays NULL).
+
+    Built from integer arithmetic and string concatenation, which code
+    generation compiles inline, rather than a per-row format call.
+    """
     s = _col(seconds).cast("long")
-    text = F.format_string(
-        "%02d:%02d:%02d",
-        F.floor(s / 3600).cast("long"),
-        F.floor(F.pmod(s, F.lit(3600)) / 60).cast("long"),
-        F.pmod(s, F.lit(60)),
+
+    def two(x: Column) -> Column:
+        return F.when(x < 10, F.concat(F.lit("0"), x.cast("string"))).otherwise(x.cast("string"))
+
+    h = F.floor(s / 3600).cast("long")
+    m = F.floor(F.pmod(s, F.lit(3600)) / 60).cast("long")
+    sec = F.pmod(s, F.lit(60))
+    return F.when(s.isNull(), F.lit(None).cast("string")).otherwise(
+        F.concat(two(h), F.lit(":"), two(m), F.lit(":"), two(sec))
     )
-    return F.when(s.isNull(), F.lit(None).cast("string")).otherwise(text)
 
 
 TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"

@@ -18,6 +18,7 @@ read with ``multiline=False`` when values hold no line breaks.
 
 from __future__ import annotations
 
+import re
 from typing import Iterator
 
 import pyarrow as pa
@@ -32,30 +33,29 @@ from peerlens.session import ship_package
 TIME_COLUMNS = ("time_s",)
 
 
-def _field(col: Column, sep: str) -> Column:
-    text = col.cast("string")
-    needs_quotes = (
-        (F.instr(text, sep) > 0)
-        | (F.instr(text, '"') > 0)
-        | (F.instr(text, "\n") > 0)
-        | (F.instr(text, "\r") > 0)
-        | text.startswith(" ")
-        | text.endswith(" ")
-        | (text == "")
-    )
+def _needs_quotes_pattern(sep: str) -> str:
+    """Regex for values that must be quoted: empty, outer spaces, or a separator, quote or line break."""
+    special = re.escape(sep) + '"\\r\\n'
+    return f"^$|^ | $|[{special}]"
+
+
+def _quoted(text: Column, sep: str) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(text)
+    return F.when(text.isNull(), F.lit("")).when(text.rlike(_needs_quotes_pattern(sep)), quoted).otherwise(text)
 
 
 def format_lines(df: DataFrame, sep: str = ",", time_columns: tuple[str, ...] = TIME_COLUMNS) -> DataFrame:
-    """One text line per row (column ``value``), fields quoted as described above."""
-    fields = []
-    for f in df.schema.fields:
+    """One text line per row (column ``value``), fields quoted as described above.
+
+    Each field's text is computed once in a first projection and quoted in a
+    second, so the quoting tests do not re-evaluate it.
+    """
+    texts = []
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        if f.name in time_columns:
-            c = hms(c)
-        fields.append(_field(c, sep))
-    return df.select(F.concat_ws(sep, *fields).alias("value"))
+        texts.append((hms(c) if f.name in time_columns else c.cast("string")).alias(f"_f{i}"))
+    as_text = df.select(*texts)
+    return as_text.select(F.concat_ws(sep, *[_quoted(F.col(f"_f{i}"), sep) for i in range(len(texts))]).alias("value"))
 
 
 def header_line(df: DataFrame, sep: str = ",") -> str:
