@@ -459,25 +459,60 @@ def accrue_points(ledger: DataFrame, checks: DataFrame, starts: DataFrame) -> Da
     )
 
 
+def pair_rows(new: DataFrame, known: DataFrame, base: int) -> DataFrame:
+    """Ledger rows between ``new`` learners and ``known`` ones, and among the new, with ids.
+
+    ``new`` and ``known`` have a ``nickname`` column and do not overlap.  Every
+    ordered pair (a, b), a != b, with at least one new learner appears once,
+    with points 0.  The learners are numbered first (n new, k known; two
+    small numberings), and each pair's id follows in closed form:
+
+    * new i -> known j:   base + 1 + i * k + j
+    * known j -> new i:   base + 1 + n * k + i * k + j
+    * new i -> new m:     base + 1 + 2 * n * k + i * (n - 1) + (m if m < i else m - 1)
+
+    so the ids are consecutive and the pairs, which number about 2 * n * k
+    by definition, are produced by a Cartesian product of the new learners
+    with the others and never shuffled or sorted.
+    Columns: id, checking_peer, checked_peer, points_amount.
+    """
+    a = consecutive_ids(new.select("nickname"), ["nickname"], -1, "i").select(F.col("nickname").alias("a"), "i")
+    b = consecutive_ids(known.select("nickname"), ["nickname"], -1, "j").select(F.col("nickname").alias("b"), "j")
+    n = F.lit(a.count()).cast("long")
+    k = F.lit(b.count()).cast("long")
+    one = F.lit(int(base) + 1).cast("long")
+    cross = a.crossJoin(b)
+    outgoing = cross.select(
+        (one + F.col("i") * k + F.col("j")).alias("id"), F.col("a").alias("checking_peer"), F.col("b").alias("checked_peer")
+    )
+    incoming = cross.select(
+        (one + n * k + F.col("i") * k + F.col("j")).alias("id"), F.col("b").alias("checking_peer"), F.col("a").alias("checked_peer")
+    )
+    a2 = a.select(F.col("a").alias("a2"), F.col("i").alias("m"))
+    among = (
+        a.crossJoin(a2)
+        .where(F.col("i") != F.col("m"))
+        .select(
+            (one + 2 * n * k + F.col("i") * (n - 1) + F.when(F.col("m") < F.col("i"), F.col("m")).otherwise(F.col("m") - 1)).alias("id"),
+            F.col("a").alias("checking_peer"),
+            F.col("a2").alias("checked_peer"),
+        )
+    )
+    return outgoing.unionByName(incoming).unionByName(among).withColumn("points_amount", F.lit(0).cast("long"))
+
+
 def seed_ledger(peers: DataFrame, ledger: DataFrame, new_peers: DataFrame) -> DataFrame:
     """Zero-point ledger rows to and from every learner for each new learner.
 
     ``peers`` are all registered learners, the new ones included.  The result
-    is every ordered pair (a, b), a != b, with at least one new learner, once:
-    by definition it has about 2 * new * all rows, so the pairs are produced
-    by a Cartesian product of the new learners with all learners (Spark
-    broadcasts the new side when its measured size allows, and otherwise
-    distributes both).  Ids are consecutive above the ledger's maximum.
+    is every ordered pair (a, b), a != b, with at least one new learner, once,
+    with consecutive ids above the ledger's maximum (see :func:`pair_rows`).
     Columns: id, checking_peer, checked_peer, points_amount.
     """
-    everyone = peers.select(F.col("nickname").alias("b")).where(F.col("b").isNotNull()).distinct()
-    new = new_peers.select(F.col("nickname").alias("a")).where(F.col("a").isNotNull()).distinct()
-    old = everyone.join(new, F.col("b") == F.col("a"), "left_anti")
-    outgoing = new.crossJoin(everyone).where(F.col("a") != F.col("b"))
-    incoming = old.select(F.col("b").alias("a")).crossJoin(new.select(F.col("a").alias("b")))
-    pairs = outgoing.unionByName(incoming).select(F.col("a").alias("checking_peer"), F.col("b").alias("checked_peer"))
-    numbered = consecutive_ids(pairs, ["checking_peer", "checked_peer"], max_id(ledger), "id")
-    return numbered.select("id", "checking_peer", "checked_peer", F.lit(0).cast("long").alias("points_amount"))
+    everyone = peers.select("nickname").where(F.col("nickname").isNotNull()).distinct()
+    new = new_peers.select("nickname").where(F.col("nickname").isNotNull()).distinct()
+    old = everyone.join(new, "nickname", "left_anti")
+    return pair_rows(new, old, max_id(ledger))
 
 
 def append_with_ids(batch: DataFrame, table: DataFrame, order: str = "seq", id_col: str = "id") -> DataFrame:

@@ -352,15 +352,26 @@ def delete_rows(spark: SparkSession, root: str, lo: int = 1000, hi: int = 5000,
 
 
 def cascade_delete(spark: SparkSession, root: str, learner_suffix: str = "7", task_titles: tuple[str, ...] = ("C1_calc",)) -> DataFrame:
-    """Delete the learners whose names end in ``learner_suffix`` and the given tasks, with cascades."""
+    """Delete the learners whose names end in ``learner_suffix`` and the given tasks, with cascades.
+
+    Writes the ten pruned tables; the rows left are counted by the writes
+    themselves, and the rows before by the scans' own counts.
+    """
+    from pyspark.sql import Observation
+
     school = load_school(spark, root)
     learners = school.peers.where(F.col("nickname").endswith(learner_suffix)).select("nickname")
     tasks = school.tasks.where(F.col("title").isin(list(task_titles))).select("title")
-    pruned, summary = commands.cascade_delete(school, learners, tasks)
+    pruned, _ = commands.cascade_delete(school, learners, tasks)
     out = run_folder(spark, "cascade_delete")
+    counts = []
     for name, df in pruned.items():
-        df.write.parquet(f"{out}/{name}")
-    return summary
+        obs = Observation(f"left_{name}")
+        df.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(f"{out}/{name}")
+        before = school.table(name).count()
+        left = int(obs.get["n"])
+        counts.append((name, before - left, left))
+    return spark.createDataFrame(counts, "table string, rows_removed long, rows_left long")
 
 
 # ---------------------------------------------------------------- files

@@ -181,3 +181,20 @@ def test_cascade_keeps_what_a_deleted_reviewer_did_not_own(spark):
     assert rows(pruned2.xp) == [] and [r[0] for r in rows(pruned2.reviews)] == [3]
     counts = {r[0]: (r[1], r[2]) for r in rows(summary)}
     assert counts["peers"] == (1, 1) and counts["reviews"] == (2, 1)
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_seed_ledger_laws_on_samples(spark, sample_dirs, sample):
+    from peerlens.plans import jobs
+
+    root = sample_dirs[sample]
+    peers = spark.read.parquet(f"{root}/peers.parquet")
+    names = {r[0] for r in peers.select("nickname").collect()}
+    new = {r[0] for r in peers.where("birthday IS NULL").select("nickname").collect()}
+    top = spark.read.parquet(f"{root}/ledger.parquet").agg(F.max("id")).first()[0] or 0
+    got = jobs.seed_ledger(spark, root).collect()
+    pairs = {(r["checking_peer"], r["checked_peer"]) for r in got}
+    expected = {(a, b) for a in names for b in names if a != b and (a in new or b in new)}
+    assert pairs == expected and len(got) == len(expected)
+    assert sorted(r["id"] for r in got) == list(range(top + 1, top + 1 + len(got)))
+    assert all(r["points_amount"] == 0 for r in got)
