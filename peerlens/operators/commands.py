@@ -549,16 +549,22 @@ def cascade_delete(school: School, learners: DataFrame, tasks: DataFrame) -> tup
     parent, and awards of checks a deleted learner only reviewed stay.
     Returns the pruned tables and a summary (table, rows_removed, rows_left).
     """
-    gone_peer = learners.select(F.col("nickname").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    gone_task = tasks.select(F.col("title").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    from peerlens.session import checkpoint_dir
+
+    checkpoint_dir(school.peers.sparkSession)
+    # The deleted keys are small sets; each is computed once and checkpointed,
+    # so the ten pruned tables do not recompute them.
+    gone_peer = learners.select(F.col("nickname").alias("_k")).where(F.col("_k").isNotNull()).distinct().checkpoint()
+    gone_task = tasks.select(F.col("title").alias("_k")).where(F.col("_k").isNotNull()).distinct().checkpoint()
 
     def without(df: DataFrame, col: str, keys: DataFrame) -> DataFrame:
         return df.join(keys, F.col(col) == F.col("_k"), "left_anti")
 
+    def hit(col: str, keys: DataFrame) -> DataFrame:
+        return school.checks.join(keys, F.col(col) == F.col("_k"), "left_semi").select(F.col("id").alias("_k"))
+
     checks = without(without(school.checks, "peer", gone_peer), "task", gone_task)
-    gone_checks = school.checks.select(F.col("id").alias("_k")).where(F.col("_k").isNotNull()).join(
-        checks.select(F.col("id").alias("_k")), "_k", "left_anti"
-    ).distinct()
+    gone_checks = hit("peer", gone_peer).unionByName(hit("task", gone_task)).where(F.col("_k").isNotNull()).distinct().checkpoint()
     pruned = School(
         peers=without(school.peers, "nickname", gone_peer),
         tasks=without(school.tasks, "title", gone_task),
