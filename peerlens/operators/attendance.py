@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlens.functions.frames import keep_max
 from peerlens.schema import ENTRY, EXIT
 
 
@@ -59,16 +60,6 @@ def visits(gate_events: DataFrame, day: dt.date | str) -> DataFrame:
     )
 
 
-def _keep_max(df: DataFrame, value: str) -> DataFrame:
-    """Rows whose ``value`` equals the column's largest value, ties kept.
-
-    The maximum is a one-row aggregate joined back by broadcast, so no
-    unpartitioned window gathers the rows on one task.
-    """
-    top = df.agg(F.max(value).alias("_top"))
-    return df.join(F.broadcast(top), F.col(value) == F.col("_top"), "inner").drop("_top")
-
-
 def longest_on_campus(gate_events: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Learners with the largest total visit time on ``as_of``, ties kept. Column: peer."""
     totals = (
@@ -76,7 +67,7 @@ def longest_on_campus(gate_events: DataFrame, as_of: dt.date | str) -> DataFrame
         .groupBy("peer")
         .agg(F.sum(F.col("exit_s") - F.col("entry_s")).alias("total_s"))
     )
-    return _keep_max(totals, "total_s").select("peer")
+    return keep_max(totals, "total_s").select("peer")
 
 
 def early_arrivals(gate_events: DataFrame, time_arrive: int, number: int) -> DataFrame:

@@ -13,14 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.exprs import block_of, hms, pct, state_rank
+from peerlens.functions.frames import keep_max
 from peerlens.schema import STATES
 
 
-def _keep_max(df: DataFrame, value: str) -> DataFrame:
-    top = df.agg(F.max(value).alias("_top"))
-    return df.join(F.broadcast(top), F.col(value) == F.col("_top"), "inner").drop("_top")
-
-
 def _learner_checks(peers: DataFrame, checks: DataFrame) -> DataFrame:
     """Checks whose peer is a registered learner (exact name)."""
     return checks.join(peers.select(F.col("nickname").alias("peer")), "peer", "left_semi")
@@ -541,7 +537,7 @@ def most_tasks_peer(peers: DataFrame, checks: DataFrame, xp: DataFrame) -> DataF
         .groupBy("peer")
         .agg(F.count(F.lit(1)).alias("xp"))
     )
-    return _keep_max(counts, "xp")
+    return keep_max(counts, "xp")
 
 
 def most_tasks_peer_intended(peers: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFrame:
@@ -552,10 +548,10 @@ def most_tasks_peer_intended(peers: DataFrame, checks: DataFrame, xp: DataFrame)
         .groupBy("peer")
         .agg(F.count_distinct("task").alias("xp"))
     )
-    return _keep_max(counts, "xp")
+    return keep_max(counts, "xp")
 
 
 def most_xp_peer(peers: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFrame:
     """Learners with the largest sum of all their XP awards, ties kept."""
     sums = _award_rows(peers, checks, xp).groupBy("peer").agg(F.sum("xp_amount").alias("xp"))
-    return _keep_max(sums, "xp")
+    return keep_max(sums, "xp")
