@@ -27,16 +27,29 @@ def _split(df, folder, parts, key="id"):
     return [f"{folder}/part{p:03d}" for p in range(1, parts + 1)]
 
 
+_STAGED = [0]
+
+
 def _stage(files, target):
-    """Make the files visible to a stream folder (a copy per file)."""
+    """Make the files visible to a stream folder, a copy per file.
+
+    The file source takes new files in modification-time order, so each copy
+    gets a strictly later time than the one before it: later files, holding
+    higher ids, then arrive in later micro-batches.
+    """
     import glob
     import os
     import shutil
+    import time
 
     os.makedirs(target, exist_ok=True)
     for f in files:
-        for part in glob.glob(f"{f}/*.parquet"):
-            shutil.copy(part, f"{target}/{os.path.basename(f)}-{os.path.basename(part)}")
+        for part in sorted(glob.glob(f"{f}/*.parquet")):
+            dest = f"{target}/{os.path.basename(f)}-{os.path.basename(part)}"
+            shutil.copy(part, dest)
+            _STAGED[0] += 1
+            stamp = time.time() - 10_000 + _STAGED[0]
+            os.utime(dest, (stamp, stamp))
 
 
 @pytest.fixture(scope="module")
