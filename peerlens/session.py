@@ -68,15 +68,56 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{_base(spark)}/runs/{job}/{uuid.uuid4().hex}"
 
 
-def stable_folder(spark: SparkSession, job: str, *key: str) -> str:
-    """A folder for a job that is the same on every rerun with the same key.
+def build_id() -> str:
+    """A digest of this package's source, so committed outputs of other builds are never reused."""
+    import hashlib
+
+    global _BUILD
+    if _BUILD is None:
+        digest = hashlib.sha1()
+        here = os.path.dirname(os.path.abspath(__file__))
+        for dirpath, dirnames, files in sorted(os.walk(here)):
+            dirnames.sort()
+            for f in sorted(files):
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, f)
+                    digest.update(os.path.relpath(full, here).encode())
+                    with open(full, "rb") as fh:
+                        digest.update(fh.read())
+        _BUILD = digest.hexdigest()[:12]
+    return _BUILD
+
+
+_BUILD: str | None = None
+
+
+def input_fingerprint(spark: SparkSession, root: str) -> str:
+    """Size and modification time of everything under ``root``, on any file system Spark reaches."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return "missing"
+    summary = fs.getContentSummary(path)
+    status = fs.getFileStatus(path)
+    return f"{summary.getLength()}-{summary.getFileCount()}-{status.getModificationTime()}"
+
+
+def stable_folder(spark: SparkSession, job: str, root: str, *key: str) -> str:
+    """A folder for one run of a job that a restart of the same run finds again.
 
     Jobs that must not apply their input twice after a stop commit their
-    outputs here and find them again on a rerun.
+    outputs here and, when restarted, read the committed outputs instead of
+    applying the input again.  A run is identified by the job, its input
+    folder and that folder's size and modification time, this package's
+    build, and ``spark.peerlens.runId`` when the scheduler sets one; any
+    change gives a new folder.
     """
     import hashlib
 
-    digest = hashlib.sha1("\x1f".join(key).encode()).hexdigest()[:16]
+    run_id = spark.conf.get("spark.peerlens.runId", "") or ""
+    parts = [job, root, input_fingerprint(spark, root), build_id(), run_id, *key]
+    digest = hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
     base = checkpoint_dir(spark)
     parent = os.path.dirname(base) if base.startswith("/") else base.rsplit("/", 1)[0]
     return f"{parent}/peerlens-jobs/{job}/{digest}"
