@@ -505,24 +505,64 @@ def lucky_days(
     ).select("date")
 
 
+RUN_BUCKET_SECONDS = 600
+
+
 def lucky_days_intended(
     checks: DataFrame, tasks: DataFrame, reviews: DataFrame, autotests: DataFrame, xp: DataFrame, n: int
 ) -> DataFrame:
     """Days holding ``n`` or more consecutive successful checks in time order. Column: date.
 
-    A run of Success rows is identified by the number of other rows before it
-    in the day, a running count over one window.  Rows that tie on the order
-    are copies with the same value, so the count, unlike a pair of row
-    numbers, does not depend on how ties are broken.
+    A busy day is not sorted in one task.  Its rows are split into buckets of
+    ``RUN_BUCKET_SECONDS`` of the day (rows without a time last), which are
+    contiguous in the day's order.  Each bucket is reduced, in its own
+    window partition, to a summary of its Success runs: the run it starts
+    with, the run it ends with, its longest run, and whether it is all
+    Success.  A day's summaries (at most one per bucket) are then combined in
+    order with ``aggregate``, which joins a bucket's leading run to the run
+    left open by the buckets before it.  Inside a bucket a run is identified
+    by the number of other rows before it, a running count that does not
+    depend on how tied copies are ordered.
     """
     rows = _day_outcomes(checks, tasks, reviews, autotests, xp)
-    w = Window.partitionBy("date").orderBy(*_day_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bucket = F.when(F.col("time_s").isNull(), F.lit(1 << 30)).otherwise(F.floor(F.col("time_s") / RUN_BUCKET_SECONDS))
     is_succ = F.col("value") == "Success"
-    ranked = rows.select(
-        "date", is_succ.alias("_succ"), F.sum(F.when(is_succ, 0).otherwise(1)).over(w).alias("_run")
-    )
-    runs = ranked.where("_succ").groupBy("date", "_run").agg(F.count(F.lit(1)).alias("len"))
-    return runs.where(F.col("len") >= int(n)).select("date").distinct()
+    w = (
+        Window.partitionBy("date", "_bucket")
+        .orderBy(*_day_order())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = rows.withColumn("_bucket", bucket.cast("long")).select(
+        "date", "_bucket", is_succ.alias("_succ"), F.sum(F.when(is_succ, 0).otherwise(1)).over(w).alias("_run")
+    )
+    runs = ranked.groupBy("date", "_bucket", "_run").agg(
+        F.count_if("_succ").alias("len"), F.count(F.lit(1)).alias("rows")
+    )
+    buckets = runs.groupBy("date", "_bucket").agg(
+        F.max(F.when(F.col("_run") == 0, F.col("len"))).alias("lead"),
+        F.max_by("len", "_run").alias("tail"),
+        F.max("len").alias("best"),
+        F.max("_run").alias("breaks"),
+    )
+    summary = F.struct(
+        F.col("_bucket").alias("b"),
+        F.coalesce(F.col("lead"), F.lit(0)).cast("long").alias("lead"),
+        F.col("tail").cast("long").alias("tail"),
+        F.col("best").cast("long").alias("best"),
+        (F.col("breaks") == 0).alias("whole"),
+    )
+    days = buckets.groupBy("date").agg(F.array_sort(F.collect_list(summary)).alias("parts"))
+    start = F.struct(F.lit(0).cast("long").alias("best"), F.lit(0).cast("long").alias("open"))
+
+    def merge(acc, part):
+        joined = acc["open"] + part["lead"]
+        return F.struct(
+            F.greatest(acc["best"], joined, part["best"]).alias("best"),
+            F.when(part["whole"], acc["open"] + part["lead"]).otherwise(part["tail"]).alias("open"),
+        )
+
+    longest = F.aggregate("parts", start, merge, lambda acc: F.greatest(acc["best"], acc["open"]))
+    return days.where(longest >= int(n)).select("date")
 
 
 def _award_rows(peers: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFrame:

@@ -186,3 +186,23 @@ def test_attendance_counts_and_order(frame):
     assert rows(attendance.early_arrivals(gate, 12 * 3600, 2)) == [("a",), ("z",)]
     assert rows(attendance.frequent_leavers(gate, D, 3, 1)) == [("m",)]
     assert rows(attendance.stayed_on_campus(gate, D)) == []
+
+
+def test_runs_cross_time_buckets(frame):
+    tasks = frame([("C1_x", None, 100)], TASKS)
+
+    def day(states_and_times):
+        checks = frame([(i + 1, "p", "C1_x", D) for i in range(len(states_and_times))], CHECKS)
+        reviews = frame(
+            [(i + 1, i + 1, "q", st, t) for i, (st, t) in enumerate(states_and_times)], REVIEWS
+        )
+        xp = frame([(i + 1, i + 1, 100) for i, (st, _) in enumerate(states_and_times) if st == "Success"], XP)
+        return checks, tasks, reviews, frame([], AUTOTESTS), xp
+
+    # A run of three spread over three ten-minute buckets, then one broken by a failure.
+    spread = day([("Success", 590), ("Success", 1190), ("Success", 1810), ("Failure", 1900), ("Success", 1950)])
+    assert rows(progress.lucky_days_intended(*spread, 3)) == [(D,)]
+    assert rows(progress.lucky_days_intended(*spread, 4)) == []
+    broken = day([("Success", 590), ("Failure", 600), ("Success", 1190), ("Success", None)])
+    assert rows(progress.lucky_days_intended(*broken, 2)) == [(D,)]
+    assert rows(progress.lucky_days_intended(*broken, 3)) == []
