@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.ids import consecutive_ids, max_id
+from peerlens.session import checkpoint_dir
 from peerlens.schema import VERDICTS
 from peerlens.sources.tables import School
 
@@ -213,6 +214,23 @@ def _decide_review_verdicts(
     return v.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
+def _no_review_starts(calls: DataFrame) -> DataFrame:
+    """An empty start decision with the columns later steps read."""
+    return calls.limit(0).select(
+        "seq", "checked_peer", "checking_peer", "task", "time_s", "call_date",
+        F.lit(None).cast("string").alias("reason"), F.lit(False).alias("accepted"),
+    )
+
+
+def _no_review_verdicts(calls: DataFrame) -> DataFrame:
+    """An empty verdict decision with the columns later steps read."""
+    return calls.limit(0).select(
+        "seq", "checking_peer", "state", "time_s",
+        F.lit(None).cast("long").alias("start_seq"), F.lit(None).cast("long").alias("start_check"),
+        F.lit(None).cast("string").alias("reason"), F.lit(False).alias("accepted"),
+    )
+
+
 def apply_review_log(
     commands: DataFrame,
     school: School,
@@ -232,9 +250,15 @@ def apply_review_log(
     start_calls = log.where(F.col("state") == "Start") if starts else empty
     verdict_calls = log.where(~F.coalesce(F.col("state") == "Start", F.lit(False))) if verdicts else empty
 
-    s = _decide_review_starts(start_calls, school).cache()
+    checkpoint_dir(spark)
+    # Decisions are checkpointed once: the id numbering and every output read
+    # them back instead of recomputing the joins and windows behind them.
+    s = _decide_review_starts(start_calls, school).checkpoint() if starts else _no_review_starts(start_calls)
     ok_starts = s.where("accepted").select("seq", "checked_peer", "checking_peer", "task", "time_s", "call_date")
-    v = _decide_review_verdicts(verdict_calls, ok_starts, school, reviewer_must_exist).cache()
+    if verdicts:
+        v = _decide_review_verdicts(verdict_calls, ok_starts, school, reviewer_must_exist).checkpoint()
+    else:
+        v = _no_review_verdicts(verdict_calls)
 
     check_base = max_id(school.checks)
     review_base = max_id(school.reviews)
@@ -350,9 +374,10 @@ def apply_autotest_log(
         (F.col("_dup_stored").isNotNull(), "autotest already recorded"),
         (F.col("_repeat"), "autotest already recorded"),
     )
+    checkpoint_dir(commands.sparkSession)
     s = s.withColumn("reason", s_reason).withColumn("accepted", F.col("reason").isNull()).withColumn(
         "check_id", F.col("review_check")
-    ).cache()
+    ).checkpoint()
     ok_starts = s.where("accepted").select("seq", *pair, "check_id", "time_s")
 
     # Verdicts: as-of the latest accepted start call, else the latest stored start.
@@ -399,7 +424,7 @@ def apply_autotest_log(
         (F.col("_dup_stored").isNotNull(), "autotest already recorded"),
         (F.col("_repeat"), "autotest already recorded"),
     )
-    v = v.withColumn("reason", v_reason).withColumn("accepted", F.col("reason").isNull()).cache()
+    v = v.withColumn("reason", v_reason).withColumn("accepted", F.col("reason").isNull()).checkpoint()
 
     base = max_id(school.autotests)
     accepted_rows = ok_starts.select("seq").unionByName(v.where("accepted").select("seq"))
