@@ -104,13 +104,15 @@ class ReviewLogResult:
 
     ``calls``: one row per call (seq, accepted, check_id, review_id, reason).
     ``new_checks`` / ``new_reviews``: the rows to append.  ``ledger``: the
-    ledger with points accrued for the accepted starts.
+    ledger with points accrued for the accepted starts; ``ledger_changes``:
+    only its rows whose points changed.
     """
 
     calls: DataFrame
     new_checks: DataFrame
     new_reviews: DataFrame
     ledger: DataFrame
+    ledger_changes: DataFrame
 
     def rejected(self, commands: DataFrame) -> DataFrame:
         return commands.join(self.calls.where(~F.col("accepted")).select("seq", "reason"), "seq", "inner")
@@ -296,7 +298,10 @@ def apply_review_log(
     new_reviews = new_start_rows.unionByName(new_verdict_rows)
     pair_checks = new_checks.select("id", "peer")
     ledger = accrue_points(school.ledger, pair_checks, new_start_rows)
-    return ReviewLogResult(calls=calls, new_checks=new_checks, new_reviews=new_reviews, ledger=ledger)
+    changes = accrued_rows(school.ledger, pair_checks, new_start_rows)
+    return ReviewLogResult(
+        calls=calls, new_checks=new_checks, new_reviews=new_reviews, ledger=ledger, ledger_changes=changes
+    )
 
 
 def start_reviews(commands: DataFrame, school: School) -> ReviewLogResult:
@@ -461,6 +466,17 @@ def record_autotest_commands(commands: DataFrame, school: School) -> AutotestLog
     return apply_autotest_log(commands, school, starts=True, verdicts=True)
 
 
+def _start_counts(checks: DataFrame, starts: DataFrame) -> DataFrame:
+    chk = checks.select(F.col("id").alias("check_id"), F.col("peer").alias("checked_peer")).dropDuplicates(["check_id"])
+    return (
+        starts.where(F.col("state") == "Start")
+        .select("check_id", "checking_peer")
+        .join(chk, "check_id", "inner")
+        .groupBy("checking_peer", "checked_peer")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+
+
 def accrue_points(ledger: DataFrame, checks: DataFrame, starts: DataFrame) -> DataFrame:
     """Add one point per new review Start to the reviewer's rows against the reviewed.
 
@@ -471,19 +487,38 @@ def accrue_points(ledger: DataFrame, checks: DataFrame, starts: DataFrame) -> Da
     missing from the ledger are not created.
     Columns: id, checking_peer, checked_peer, points_amount.
     """
-    chk = checks.select(F.col("id").alias("check_id"), F.col("peer").alias("checked_peer")).dropDuplicates(["check_id"])
-    counts = (
-        starts.where(F.col("state") == "Start")
-        .select("check_id", "checking_peer")
-        .join(chk, "check_id", "inner")
-        .groupBy("checking_peer", "checked_peer")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    counts = _start_counts(checks, starts)
     return ledger.join(counts, ["checking_peer", "checked_peer"], "left").select(
         "id", "checking_peer", "checked_peer", (F.col("points_amount") + F.coalesce(F.col("_n"), F.lit(0))).alias("points_amount")
     )
 
 
+def accrued_rows(ledger: DataFrame, checks: DataFrame, starts: DataFrame) -> DataFrame:
+    """Only the ledger rows that :func:`accrue_points` changes, with their new amounts.
+
+    Writing these as upserts keyed by id updates a large ledger without
+    rewriting it.  Columns: id, checking_peer, checked_peer, points_amount.
+    """
+    counts = _start_counts(checks, starts)
+    return ledger.join(counts, ["checking_peer", "checked_peer"], "inner").select(
+        "id", "checking_peer", "checked_peer", (F.col("points_amount") + F.col("_n")).alias("points_amount")
+    )
+
+
+def with_changes(stored: DataFrame, added: DataFrame | None = None, changed: DataFrame | None = None, key: str = "id") -> DataFrame:
+    """A table as stored, with appended rows and with rows replaced by key.
+
+    The write-path jobs store only what a log changes (appended rows, and
+    replaced rows for the ledger); this reads the resulting table.
+    """
+    out = stored
+    if changed is not None:
+        out = out.join(changed.select(key), key, "left_anti").unionByName(changed)
+    if added is not None:
+        out = out.unionByName(added)
+    return out
+
+
 def pair_rows(new: DataFrame, known: DataFrame, base: int) -> DataFrame:
     """Ledger rows between ``new`` learners and ``known`` ones, and among the new, with ids.
 

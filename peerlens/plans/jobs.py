@@ -271,13 +271,16 @@ def _review_log_job(spark: SparkSession, root: str, job: str, run) -> DataFrame:
         school = load_school(spark, root)
         (log,) = _t(spark, root, "review_commands")
         result = run(log, school)
+        # Only what the log changes is written: appended checks and reviews,
+        # and the ledger rows whose points moved (upserts by id).  The tables
+        # after the log are commands.with_changes(stored, added, changed).
         _commit_tables(
             spark,
             out,
             {
-                "checks": school.checks.unionByName(result.new_checks),
-                "reviews": school.reviews.unionByName(result.new_reviews),
-                "ledger": result.ledger,
+                "checks_added": result.new_checks,
+                "reviews_added": result.new_reviews,
+                "ledger_changed": result.ledger_changes,
                 "rejected_calls": result.rejected(log),
                 "calls": result.calls,
             },
@@ -307,7 +310,7 @@ def _autotest_log_job(spark: SparkSession, root: str, job: str, run) -> DataFram
             spark,
             out,
             {
-                "autotests": school.autotests.unionByName(result.new_autotests),
+                "autotests_added": result.new_autotests,
                 "rejected_calls": result.rejected(log),
                 "calls": result.calls,
             },

@@ -71,3 +71,15 @@ def test_new_rows_carry_the_new_ids(spark, sample_dirs):
     ids = sorted(r["id"] for r in result.new_reviews.select("id").collect())
     top = school.reviews.agg(F.max("id")).first()[0]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
+
+
+def test_changes_rebuild_the_full_tables(spark, sample_dirs):
+    root = sample_dirs["odd"]
+    school = load_school(spark, root)
+    log = read_table(spark, root, "review_commands")
+    result = commands.record_review_commands(log, school)
+    full = sorted(map(tuple, result.ledger.collect()), key=str)
+    rebuilt = commands.with_changes(school.ledger, changed=result.ledger_changes)
+    assert sorted(map(tuple, rebuilt.collect()), key=str) == full
+    checks = commands.with_changes(school.checks, added=result.new_checks)
+    assert checks.count() == school.checks.count() + result.new_checks.count()
