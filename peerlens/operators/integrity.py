@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.exprs import title_ok
@@ -291,16 +291,29 @@ def _rule_flags(school: School, table: str) -> DataFrame:
     key = PRIMARY_KEY[table]
     flags: dict[str, F.Column] = {}
     rules = AUDIT_RULES[table]
+    # Repeated keys and unique groups are counted by aggregation (partial
+    # counts before the shuffle) and joined back by key, so a key held by a
+    # large share of the rows is never one window partition; AQE splits the
+    # skewed side of the join.
     if "primary_key" in rules:
-        df = df.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
-        flags["primary_key"] = F.col(key).isNull() | (F.col("_key_rows") > 1)
+        repeated = (
+            school.table(table).where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_pk_k"))
+            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_pk_k", F.lit(True).alias("_pk_rep"))
+        )
+        df = df.join(repeated, F.col(key) == F.col("_pk_k"), "left").drop("_pk_k")
+        flags["primary_key"] = F.col(key).isNull() | F.col("_pk_rep").isNotNull()
     if "not_null" in rules:
         flags["not_null"] = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NOT_NULL[table]])
     if "unique" in rules:
         cols = UNIQUE[table]
-        df = df.withColumn("_uq_rows", F.count(F.lit(1)).over(Window.partitionBy(*cols)))
         all_set = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        flags["unique"] = all_set & (F.col("_uq_rows") > 1)
+        shared = (
+            school.table(table).where(all_set).groupBy(*[F.col(c).alias(f"_uq_{c}") for c in cols])
+            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n").withColumn("_uq_rep", F.lit(True))
+        )
+        cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_uq_{c}") for c in cols])
+        df = df.join(shared, cond, "left").drop(*[f"_uq_{c}" for c in cols])
+        flags["unique"] = all_set & F.col("_uq_rep").isNotNull()
     if "foreign_key" in rules:
         missing = []
         for i, (child, col, parent, pcol) in enumerate(fk for fk in FOREIGN_KEYS if fk[0] == table):
