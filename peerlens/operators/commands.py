@@ -85,9 +85,23 @@ def _known(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> Dat
 
 
 def _first_per_key(df: DataFrame, ok: str, key: list[str], flag: str) -> DataFrame:
-    """Mark rows that repeat the key of an earlier row (by seq) among rows where ``ok`` holds."""
-    w = Window.partitionBy(*key, ok).orderBy("seq")
-    return df.withColumn(flag, F.col(ok) & (F.row_number().over(w) > 1))
+    """Mark rows that repeat the key of an earlier row (by seq) among rows where ``ok`` holds.
+
+    The first seq of each key is an aggregate joined back by key, so a key
+    shared by many calls is not gathered in one window partition.
+    """
+    first = (
+        df.where(F.col(ok))
+        .groupBy(*[F.col(c).alias(f"_g_{c}") for c in key])
+        .agg(F.min("seq").alias("_first_seq"))
+    )
+    cond = F.col(ok)
+    for c in key:
+        cond = cond & (F.col(c) == F.col(f"_g_{c}"))
+    joined = df.join(first, cond, "left").drop(*[f"_g_{c}" for c in key])
+    return joined.withColumn(flag, F.coalesce(F.col(ok) & (F.col("seq") != F.col("_first_seq")), F.lit(False))).drop(
+        "_first_seq"
+    )
 
 
 def _reason(*checks: tuple[F.Column, str]) -> F.Column:
