@@ -99,4 +99,5 @@ def mix_to_targets(
     else:
         joined = spread_join(described, chances, keys, "rows")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_STEPS)) / F.lit(float(_STEPS))
-    return joined.select("doc_id", *DIMENSIONS, "tokens", "probability", (draw < F.col("probability")).alias("kept"))
+    chance = F.when(F.col("tokens") == 0, 1.0).otherwise(F.col("probability"))
+    return joined.select("doc_id", *DIMENSIONS, "tokens", chance.alias("probability"), (draw < chance).alias("kept"))

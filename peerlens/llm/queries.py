@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.llm import mixing, near_dedup, packing, personal_data
+from peerlens.llm import html_text, language_model, mixing, near_dedup, neighbours, packing, personal_data, url_rules
 from peerlens.llm import quality as quality_module
 
 
@@ -42,3 +42,25 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Find e-mail and IP addresses, card and phone numbers in every document."""
     return personal_data.personal_data(_table(spark, folder, "documents"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return html_text.main_text(_table(spark, folder, "pages"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_rules.judge_urls(_table(spark, folder, "pages"), url_rules.hashed_rules(spark))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by the subword lattice, learning from six folds of seven."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return language_model.score_documents(_table(spark, folder, "documents"), pieces)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
