@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.llm.tables import stored
-from peerlens.llm.text import code_points, word_bounds
 from peerlens.session import ship_package
 
 SEQUENCE_TOKENS, END_ID = 4096, 1
 # Patterns hold at most so many documents, with lengths in steps of 1 / UNITS of a sequence.
 PATTERN_DOCS, UNITS = 5, 64
-_CACHED_WORDS, _CACHED_LENGTH = 400_000, 64
+_CACHED_WORDS, _CACHED_LENGTH = 500_000, 64
 
 
 class WordTokenizer:
@@ -40,26 +39,40 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._known: dict[str, bytes] = {}
+        self._special = {i: t.content for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special}
+        # Words met lately, and those of the time before.
+        self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def ids(self, text: str) -> bytes:
-        points = code_points(text)
-        words = [text[s:e] for s, e in zip(*(x.tolist() for x in word_bounds(points)))]
-        known = self._known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > _CACHED_WORDS:
-                known = self._known = {}
-                new = list(dict.fromkeys(words))
-            found = self._tokenizer.encode_batch(new, add_special_tokens=False)
-            known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(new, found))
+        words = text.encode("utf-8", "surrogatepass").split()
+        if len(self._known) > _CACHED_WORDS:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        missing = set(words).difference(known)
+        known.update((w, older[w]) for w in missing if w in older)
+        new = [w for w in missing if w not in known]
+        known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
         joined = b"".join(map(known.__getitem__, words))
         for word in new:
             if len(word) > _CACHED_LENGTH:
                 del known[word]
         return joined
 
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Each word's ids.  One call for all, with a special token between them, is much faster than many."""
+        text = " ".join(words)
+        if not self._special or any(name in text for name in self._special.values()):  # names of special tokens in a text are ordinary text
+            self._tokenizer.encode_special_tokens = True
+            found = self._tokenizer.encode_batch(words, add_special_tokens=False)
+            self._tokenizer.encode_special_tokens = False
+            return [np.array(f.ids, "<u4").tobytes() for f in found]
+        mark, name = next(iter(self._special.items()))
+        ids = np.array(self._tokenizer.encode_batch_fast([name.join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = 4 * np.flatnonzero(ids == mark)
+        data = ids.tobytes()
+        return [data[s:e] for s, e in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)])]
+
 
 @lru_cache(maxsize=1)
 def _tokenizer(vocabulary: str) -> WordTokenizer:
