@@ -49,6 +49,52 @@ RETURN
 """
 
 
+LATEST_REVIEW_START_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION latest_review_start(checked_peer STRING, checking_peer STRING, task_name STRING)
+RETURNS TABLE (found_check_id BIGINT, found_check_time INT)
+RETURN
+  SELECT s.start.check_id, s.start.time_s
+  FROM latest_review_starts AS s
+  WHERE s.checked_peer = latest_review_start.checked_peer
+    AND s.checking_peer = latest_review_start.checking_peer
+    AND s.task = latest_review_start.task_name
+"""
+
+LATEST_AUTOTEST_START_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION latest_autotest_start(checked_peer STRING, task_name STRING)
+RETURNS TABLE (found_check_id BIGINT, found_check_time INT)
+RETURN
+  SELECT s.start.check_id, s.start.time_s
+  FROM latest_autotest_starts AS s
+  WHERE s.checked_peer = latest_autotest_start.checked_peer AND s.task = latest_autotest_start.task_name
+"""
+
+LOOKUP_VIEWS_SQL = (
+    """
+CREATE OR REPLACE TEMPORARY VIEW latest_review_starts AS
+  SELECT c.peer AS checked_peer, r.checking_peer, c.task, max_by(struct(r.check_id, r.time_s), r.id) AS start
+  FROM reviews AS r JOIN (SELECT DISTINCT id, peer, task FROM checks) AS c ON c.id = r.check_id
+  WHERE r.state = 'Start'
+  GROUP BY ALL
+""",
+    """
+CREATE OR REPLACE TEMPORARY VIEW latest_autotest_starts AS
+  SELECT c.peer AS checked_peer, c.task, max_by(struct(a.check_id, a.time_s), a.id) AS start
+  FROM autotests AS a JOIN (SELECT DISTINCT id, peer, task FROM checks) AS c ON c.id = a.check_id
+  WHERE a.state = 'Start'
+  GROUP BY ALL
+""",
+)
+
+LOOKUP_QUERY = """
+SELECT 'review' AS lookup, c.seq, f.found_check_id, f.found_check_time
+FROM review_commands AS c, LATERAL latest_review_start(c.checked_peer, c.checking_peer, c.task) AS f
+UNION ALL
+SELECT 'autotest', c.seq, f.found_check_id, f.found_check_time
+FROM autotest_commands AS c, LATERAL latest_autotest_start(c.checked_peer, task_name => c.task) AS f
+"""
+
+
 def register_views(school: School) -> None:
     """Register the ten tables as temporary views under their own names."""
     for name, df in school.items():
@@ -59,5 +105,12 @@ def register_report_functions(spark: SparkSession, school: School | None = None)
     """Create the SQL table functions (and, given ``school``, the views they read)."""
     if school is not None:
         register_views(school)
-    for statement in (NET_TRANSFERS_SQL, COMPLETED_TASKS_SQL, STAYED_ON_CAMPUS_SQL):
+    for statement in (
+        NET_TRANSFERS_SQL,
+        COMPLETED_TASKS_SQL,
+        STAYED_ON_CAMPUS_SQL,
+        *LOOKUP_VIEWS_SQL,
+        LATEST_REVIEW_START_SQL,
+        LATEST_AUTOTEST_START_SQL,
+    ):
         spark.sql(statement)

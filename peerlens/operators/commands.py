@@ -210,7 +210,7 @@ def _decide_review_verdicts(
         & (F.col("time_s") == F.col("_rt")),
         "left",
     ).drop("_rc", "_rp", "_rs", "_rt")
-    good_state = F.col("state").isin(list(VERDICTS))
+    good_state = F.coalesce(F.col("state").isin(list(VERDICTS)), F.lit(False))
     timed = F.col("time_s").isNotNull() & F.col("start_time").isNotNull()
     later = F.col("time_s") > F.col("start_time")
     v = v.withColumn(
@@ -425,7 +425,7 @@ def apply_autotest_log(
         (F.col("check_id") == F.col("_ac")) & (F.col("state") == F.col("_as")) & (F.col("time_s") == F.col("_at")),
         "left",
     ).drop("_ac", "_as", "_at")
-    good_state = F.col("state").isin(list(VERDICTS))
+    good_state = F.coalesce(F.col("state").isin(list(VERDICTS)), F.lit(False))
     timed = F.col("time_s").isNotNull() & F.col("start_time").isNotNull()
     later = F.col("time_s") > F.col("start_time")
     v = v.withColumn(
@@ -589,6 +589,30 @@ def seed_ledger(peers: DataFrame, ledger: DataFrame, new_peers: DataFrame) -> Da
     return pair_rows(new, old, max_id(ledger))
 
 
+def open_ledger_pairs(reviews: DataFrame, checks: DataFrame, peers: DataFrame, ledger: DataFrame) -> DataFrame:
+    """A zero-point ledger row for each reviewer and learner who met in a review but have none.
+
+    Points accrue only on a pair's existing row.  Pairs come from review
+    Starts between two different registered learners, so the output grows with
+    the reviews held, not with the square of the learners.  Ids go on from the
+    ledger's maximum.  Columns: id, checking_peer, checked_peer, points_amount.
+    """
+    pair = ["checking_peer", "checked_peer"]
+    learners = peers.select("nickname").distinct()
+    reviewed = checks.select(F.col("id").alias("check_id"), F.col("peer").alias("checked_peer")).distinct()
+    met = (
+        reviews.where(F.col("state") == "Start")
+        .join(reviewed, "check_id")
+        .where(F.col("checking_peer") != F.col("checked_peer"))
+        .select(*pair)
+        .distinct()
+    )
+    for side in pair:
+        met = met.join(learners.withColumnRenamed("nickname", side), side, "left_semi")
+    missing = met.join(ledger.select(*pair), pair, "left_anti")
+    return consecutive_ids(missing, pair, max_id(ledger)).select("id", *pair, F.lit(0).cast("long").alias("points_amount"))
+
+
 def append_with_ids(batch: DataFrame, table: DataFrame, order: str = "seq", id_col: str = "id") -> DataFrame:
     """Number a batch of appended rows after the table's current maximum id, in batch order.
 

@@ -363,7 +363,7 @@ def passed_two_not_third_intended(
     return passed.where(F.col("p1") & F.col("p2") & ~F.col("p3")).select(F.col("peer").alias("peers"))
 
 
-def task_depth(tasks: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def task_depth(tasks: DataFrame) -> DataFrame:
     """Number of ancestors of every task reachable from a root of the curriculum tree.
 
     Computed by pointer jumping: every task keeps a pointer to an ancestor and
@@ -397,7 +397,7 @@ def task_depth(tasks: DataFrame, max_rounds: int | None = None) -> DataFrame:
         if climbing == 0:
             break
         if limit is None:
-            limit = max_rounds if max_rounds is not None else max(1, state.count()).bit_length() + 1
+            limit = max(1, state.count()).bit_length() + 1
         if rounds >= limit:
             # Whoever still climbs after log2(n) + 1 doublings is on a cycle.
             state = state.withColumn("status", F.when(F.col("status") == 0, F.lit(-1)).otherwise(F.col("status")))
@@ -595,3 +595,40 @@ def most_xp_peer(peers: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFram
     """Learners with the largest sum of all their XP awards, ties kept."""
     sums = _award_rows(peers, checks, xp).groupBy("peer").agg(F.sum("xp_amount").alias("xp"))
     return keep_max(sums, "xp")
+
+
+def check_outcomes(checks: DataFrame, reviews: DataFrame, autotests: DataFrame, xp: DataFrame) -> DataFrame:
+    """Each check with its reviewer, review and autotest result, eligibility and XP.
+
+    The reviewer and start time are those of the latest review Start.  A
+    result is the last state reached in the order Start, Success, Failure.  A
+    check may earn XP when a review succeeded and the autotest, if it got a
+    result, did too.  Events are reduced to one row per check before they
+    meet, so rows stored twice change nothing.
+    """
+    order = F.array(*[F.lit(s) for s in STATES])
+
+    def last_state() -> F.Column:
+        known = F.when(F.col("state").isin(list(STATES)), F.array_position(order, F.col("state")))
+        return F.get(order, (F.max(known) - 1).cast("int"))
+
+    def some(condition: F.Column) -> F.Column:
+        return F.coalesce(F.bool_or(condition), F.lit(False))
+
+    start = F.max_by(F.struct("checking_peer", "time_s"), F.when(F.col("state") == "Start", F.col("id")))
+    reviewed = reviews.groupBy("check_id").agg(
+        start.alias("start"), last_state().alias("review_state"), some(F.col("state") == "Success").alias("review_ok")
+    )
+    tested = autotests.groupBy("check_id").agg(
+        last_state().alias("autotest_state"),
+        (some(F.col("state") == "Success") | ~some(F.col("state") != "Start")).alias("autotest_ok"),
+    )
+    awards = xp.groupBy("check_id").agg(F.max("xp_amount").alias("xp_amount"))
+    found = checks.select(F.col("id").alias("check_id"), "peer", "task", "date").dropDuplicates(["check_id"])
+    for events in (reviewed, tested, awards):
+        found = found.join(events, "check_id", "left")
+    eligible = F.coalesce("review_ok", F.lit(False)) & F.coalesce("autotest_ok", F.lit(True))
+    return found.select(
+        F.col("check_id").alias("id"), "peer", "task", "date", "start.checking_peer", F.col("start.time_s").alias("start_time_s"),
+        "review_state", "autotest_state", eligible.alias("award_eligible"), "xp_amount",
+    )

@@ -19,7 +19,7 @@ from peerlens.operators import attendance, commands, integrity, points, progress
 from peerlens.operators.gate_order import admit_gate_events as _admit_gate_events
 from peerlens.plans.storage import committed
 from peerlens.schema import SCHEMAS
-from peerlens.session import run_folder, stable_folder
+from peerlens.session import resumable_folder, run_folder
 from peerlens.sources.tables import load_school, read_table
 
 REPORT_DAY = dt.date(2026, 6, 16)
@@ -222,24 +222,27 @@ def admit_xp(spark: SparkSession, root: str) -> DataFrame:
     """Judge the stored awards as a batch; write accepted and rejected awards."""
     verdicts = integrity.admit_xp(*_t(spark, root, "xp", "checks", "tasks", "reviews", "autotests"))
     out = run_folder(spark, "admit_xp")
-    _by_outcome(verdicts).write.partitionBy("outcome").parquet(out)
-    return spark.read.parquet(out).select("id", "check_id", "xp_amount", "accepted", "reason")
+    judged = _by_outcome(verdicts)
+    judged.write.partitionBy("outcome").parquet(out)
+    return spark.read.schema(judged.schema).parquet(out).select("id", "check_id", "xp_amount", "accepted", "reason")
 
 
 def admit_gate_events(spark: SparkSession, root: str) -> DataFrame:
     """Judge the stored badge reads in id order; write accepted and rejected events."""
     (gate,) = _t(spark, root, "gate_events")
     out = run_folder(spark, "admit_gate_events")
-    _by_outcome(_admit_gate_events(gate)).write.partitionBy("outcome").parquet(out)
-    return spark.read.parquet(out).select("id", "accepted")
+    judged = _by_outcome(_admit_gate_events(gate))
+    judged.write.partitionBy("outcome").parquet(out)
+    return spark.read.schema(judged.schema).parquet(out).select("id", "accepted")
 
 
 def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit every stored table; quarantine the violating rows; count them per rule."""
     school = load_school(spark, root)
     out = run_folder(spark, "integrity_audit")
-    integrity.integrity_violations(school).write.partitionBy("table").parquet(f"{out}/quarantine")
-    return integrity.audit_counts(spark, spark.read.parquet(f"{out}/quarantine"))
+    found = integrity.integrity_violations(school)
+    found.write.partitionBy("table").parquet(f"{out}/quarantine")
+    return integrity.audit_counts(spark, spark.read.schema(found.schema).parquet(f"{out}/quarantine"))
 
 
 # ---------------------------------------------------------------- write path
@@ -265,55 +268,46 @@ def _commit_tables(spark: SparkSession, out: str, tables: dict[str, DataFrame])
             df.write.mode("overwrite").parquet(f"{out}/{name}")
 
 
-def _review_log_job(spark: SparkSession, root: str, job: str, run) -> DataFrame:
-    out = stable_folder(spark, job, root)
+def _review_log_job(spark: SparkSession, root: str, job: str, run, tables: tuple[str, ...]) -> DataFrame:
+    """Apply the review log; write the named tables as they are after it, and the rejected calls."""
+    out = resumable_folder(spark, job, root)
     if not committed(spark, f"{out}/calls"):
         school = load_school(spark, root)
         (log,) = _t(spark, root, "review_commands")
         result = run(log, school)
-        # Only what the log changes is written: appended checks and reviews,
-        # and the ledger rows whose points moved (upserts by id).  The tables
-        # after the log are commands.with_changes(stored, added, changed).
-        _commit_tables(
-            spark,
-            out,
-            {
-                "checks_added": result.new_checks,
-                "reviews_added": result.new_reviews,
-                "ledger_changed": result.ledger_changes,
-                "rejected_calls": result.rejected(log),
-                "calls": result.calls,
-            },
-        )
+        after = {
+            "checks": school.checks.unionByName(result.new_checks),
+            "reviews": school.reviews.unionByName(result.new_reviews),
+            "ledger": result.ledger,
+        }
+        outputs = {name: after[name] for name in tables}
+        _commit_tables(spark, out, {**outputs, "rejected_calls": result.rejected(log), "calls": result.calls})
     return spark.read.parquet(f"{out}/calls")
 
 
 def start_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return _review_log_job(spark, root, "start_reviews", commands.start_reviews)
+    return _review_log_job(spark, root, "start_reviews", commands.start_reviews, ("checks", "reviews"))
 
 
 def finish_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return _review_log_job(spark, root, "finish_reviews", commands.finish_reviews)
+    return _review_log_job(spark, root, "finish_reviews", commands.finish_reviews, ("reviews",))
 
 
 def record_review_commands(spark: SparkSession, root: str) -> DataFrame:
-    return _review_log_job(spark, root, "record_review_commands", commands.record_review_commands)
+    tables = ("checks", "reviews", "ledger")
+    return _review_log_job(spark, root, "record_review_commands", commands.record_review_commands, tables)
 
 
 def _autotest_log_job(spark: SparkSession, root: str, job: str, run) -> DataFrame:
-    out = stable_folder(spark, job, root)
+    """Apply the autotest log; write the autotests table as it is after it, and the rejected calls."""
+    out = resumable_folder(spark, job, root)
     if not committed(spark, f"{out}/calls"):
         school = load_school(spark, root)
         (log,) = _t(spark, root, "autotest_commands")
         result = run(log, school)
+        autotests = school.autotests.unionByName(result.new_autotests)
         _commit_tables(
-            spark,
-            out,
-            {
-                "autotests_added": result.new_autotests,
-                "rejected_calls": result.rejected(log),
-                "calls": result.calls,
-            },
+            spark, out, {"autotests": autotests, "rejected_calls": result.rejected(log), "calls": result.calls}
         )
     return spark.read.parquet(f"{out}/calls")
 
@@ -347,6 +341,21 @@ def seed_ledger(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def open_ledger_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Open ledger rows for the pairs who met in a review; write the ledger with them."""
+    reviews, checks, peers, ledger = _t(spark, root, "reviews", "checks", "peers", "ledger")
+    out = run_folder(spark, "open_ledger_pairs")
+    opened = commands.open_ledger_pairs(reviews, checks, peers, ledger)
+    opened.write.parquet(f"{out}/opened")
+    opened = spark.read.schema(opened.schema).parquet(f"{out}/opened")
+    ledger.unionByName(opened).write.parquet(f"{out}/ledger")
+    return opened
+
+
+def check_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return progress.check_outcomes(*_t(spark, root, "checks", "reviews", "autotests", "xp"))
+
+
 def delete_rows(spark: SparkSession, root: str, lo: int = 1000, hi: int = 5000, ids: tuple[int, ...] = (7, 8, 9)) -> DataFrame:
     (gate,) = _t(spark, root, "gate_events")
     out = run_folder(spark, "delete_rows")
@@ -394,13 +403,6 @@ def dataset_export(spark: SparkSession, root: str, sep: str = ",") -> DataFrame:
     return _dump(load_school(spark, root), run_folder(spark, "dataset_export"), sep=sep)
 
 
-def apply_defaults(spark: SparkSession, root: str, batch: DataFrame | None = None) -> DataFrame:
-    """Fill the omitted columns of an incoming ledger batch with the schema defaults."""
-    if batch is None:
-        (batch,) = _t(spark, root, "ledger")
-    return integrity.apply_defaults(batch, "ledger")
-
-
 # ---------------------------------------------------------------- SQL
 
 
@@ -412,6 +414,16 @@ def sql_report_functions(spark: SparkSession, root: str, day: dt.date = REPORT_D
     return spark.sql(f"SELECT peer FROM stayed_on_campus(day => DATE'{day.isoformat()}')")
 
 
+def sql_lookup_functions(spark: SparkSession, root: str) -> DataFrame:
+    """Register the SQL lookups and call them for every review and autotest command."""
+    from peerlens.functions.sql_functions import LOOKUP_QUERY, register_report_functions
+
+    register_report_functions(spark, load_school(spark, root))
+    for name in ("review_commands", "autotest_commands"):
+        _t(spark, root, name)[0].createOrReplaceTempView(name)
+    return spark.sql(LOOKUP_QUERY)
+
+
 # ---------------------------------------------------------------- streams
 
 

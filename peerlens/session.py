@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -68,59 +69,41 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{_base(spark)}/runs/{job}/{uuid.uuid4().hex}"
 
 
-def build_id() -> str:
-    """A digest of this package's source, so committed outputs of other builds are never reused."""
-    import hashlib
-
-    global _BUILD
-    if _BUILD is None:
-        digest = hashlib.sha1()
-        here = os.path.dirname(os.path.abspath(__file__))
-        for dirpath, dirnames, files in sorted(os.walk(here)):
-            dirnames.sort()
-            for f in sorted(files):
-                if f.endswith((".py", ".sql")):
-                    full = os.path.join(dirpath, f)
-                    digest.update(os.path.relpath(full, here).encode())
-                    with open(full, "rb") as fh:
-                        digest.update(fh.read())
-        _BUILD = digest.hexdigest()[:12]
-    return _BUILD
-
-
-_BUILD: str | None = None
-
-
 def input_fingerprint(spark: SparkSession, root: str) -> str:
-    """Size and modification time of everything under ``root``, on any file system Spark reaches."""
+    """A digest of the path, size and time of every file under ``root``, on any file system Spark reaches."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return "missing"
-    summary = fs.getContentSummary(path)
-    status = fs.getFileStatus(path)
-    return f"{summary.getLength()}-{summary.getFileCount()}-{status.getModificationTime()}"
-
-
-def stable_folder(spark: SparkSession, job: str, root: str, *key: str) -> str:
-    """A folder for one run of a job that a restart of the same run finds again.
-
-    Jobs that must not apply their input twice after a stop commit their
-    outputs here and, when restarted, read the committed outputs instead of
-    applying the input again.  A run is identified by the job, its input
-    folder and that folder's size and modification time, this package's
-    build, and ``spark.peerlens.runId`` when the scheduler sets one; any
-    change gives a new folder.
+    found, lines = fs.listFiles(path, True), []
+    while found.hasNext():
+        f = found.next()
+        lines.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(lines)).encode()).hexdigest()
+
+
+def resumable_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The folder of one run of a job that must not apply its input twice.
+
+    Without ``spark.peerlens.runId`` every call is a run of its own, in a
+    fresh folder.  A scheduler that sets the run id gets the same folder again
+    when it restarts the run, and the job then keeps the outputs that were
+    committed.  A restart fails if any input file has changed since.
     """
-    import hashlib
-
-    run_id = spark.conf.get("spark.peerlens.runId", "") or ""
-    parts = [job, root, input_fingerprint(spark, root), build_id(), run_id, *key]
-    digest = hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
-    base = checkpoint_dir(spark)
-    parent = os.path.dirname(base) if base.startswith("/") else base.rsplit("/", 1)[0]
-    return f"{parent}/peerlens-jobs/{job}/{digest}"
+    run_id = spark.conf.get("spark.peerlens.runId", "")
+    if not run_id:
+        return run_folder(spark, job)
+    parent = checkpoint_dir(spark).rsplit("/", 1)[0]
+    folder = f"{parent}/peerlens-jobs/{job}/{run_id}"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    mark = f"inputs-{input_fingerprint(spark, root)}"
+    known = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+    if any(name.startswith("inputs-") and name != mark for name in known):
+        raise RuntimeError(f"run {run_id} of {job} was started on other input files; give the new input a new run id")
+    if mark not in known:
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{mark}"), True).close()
+    return folder
 
 
 _SHIPPED: set[int] = set()

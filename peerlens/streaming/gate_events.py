@@ -2,15 +2,13 @@
 
 The state of the gate order rule (see :mod:`peerlens.operators.gate_order`)
 is kept in Spark's state store with ``applyInPandasWithState``, one state
-row per learner holding the fold state of each of their days; each
-micro-batch's rows of a learner are judged in id order against it.  Rows
-without a date are judged on their own and leave no state.  A day's state is
-kept by default, because a late event of an old day must still see it.
+row per learner and day, so a shared badge is spread over its days.  Rows
+without a date are judged on their own.  State is never dropped, because a
+late event of an old day must still see it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from typing import Iterator
 
 import pandas as pd
@@ -24,104 +22,45 @@ from peerlens.plans.storage import exists
 from peerlens.session import ship_package
 from peerlens.streaming import batch_folder
 
-OUTPUT_SCHEMA = "id long, peer string, date date, time_s int, state int, accepted boolean"
-# One state row per learner: the fold state of each of their days, as parallel arrays.
-STATE_SCHEMA = (
-    "days array<date>, n array<long>, last_entry array<int>, last_exit array<int>, "
-    "entry_null array<boolean>, last_id array<long>"
-)
-
-
-def _opt(v):
-    return None if v is None or (not isinstance(v, (str, dt.date)) and pd.isna(v)) else int(v)
-
-
-def _day(v):
-    """A date from Arrow or the state store, as ``datetime.date`` (None for NULL)."""
-    if v is None:
-        return None
-    if isinstance(v, dt.datetime):
-        return v.date()
-    if isinstance(v, dt.date):
-        return v
-    if pd.isna(v):
-        return None
-    return pd.Timestamp(v).date()
-
-
-def _load(state: GroupState) -> dict:
-    if not state.exists:
-        return {}
-    days, ns, les, lxs, ens, lids = state.get
-    return {
-        _day(d): GateFold(int(n), _opt(le), _opt(lx), bool(en), _opt(lid))
-        for d, n, le, lx, en, lid in zip(days, ns, les, lxs, ens, lids)
-    }
-
-
-def _save(state: GroupState, folds: dict, retain_days: int | None) -> None:
-    days = sorted(folds)
-    if retain_days is not None and days:
-        newest = days[-1]
-        days = [d for d in days if (newest - d).days <= retain_days]
-    state.update(
-        (
-            days,
-            [folds[d].n for d in days],
-            [folds[d].last_entry for d in days],
-            [folds[d].last_exit for d in days],
-            [folds[d].entry_null for d in days],
-            [folds[d].last_id for d in days],
-        )
-    )
+OUTPUT_SCHEMA = "id long, accepted boolean"
+STATE_SCHEMA = "n long, last_entry int, last_exit int, entry_null boolean, last_id long"
+
+
+def _int(value) -> int | None:
+    return None if pd.isna(value) else int(value)
 
 
-def _judge_learner(key, batches: Iterator[pd.DataFrame], state: GroupState, retain_days: int | None = None):
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
-    folds = _load(state)
-    verdicts = []
-    undated_ids = set()
-    for i, d, t, s in zip(rows["id"].tolist(), rows["date"].tolist(), rows["time_s"].tolist(), rows["state"].tolist()):
-        d = _day(d)
-        if d is None:
-            # A row without a date matches nothing: only an entry passes.
-            verdicts.append(None if i in undated_ids else _opt(s) == 1)
-            undated_ids.add(i)
-            continue
-        fold = folds.get(d)
-        if fold is None:
-            fold = folds[d] = GateFold()
-        verdicts.append(fold.judge(int(i), _opt(t), _opt(s)))
-    _save(state, folds, retain_days)
-    out = rows[["id", "peer", "date", "time_s", "state"]].copy()
-    out["accepted"] = verdicts
-    # A repeated id is a copy of the row before it and keeps that row's verdict.
-    yield out[out["accepted"].notna()].astype({"accepted": bool})
+def _judge_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Judge one learner's rows of one day in id order; copies of a row add no verdict."""
+    rows = sorted((row for batch in batches for row in zip(*(batch[c].tolist() for c in ("id", "time_s", "state")))), key=lambda r: r[0])
+    if not pd.isna(key[2]):
+        # A row without a date matches nothing: only an entry passes.
+        yield pd.DataFrame({"id": [rows[0][0]], "accepted": [_int(rows[0][2]) == 1]})
+        return
+    if state.exists:
+        n, last_entry, last_exit, entry_null, last_id = state.get
+        fold = GateFold(int(n), _int(last_entry), _int(last_exit), bool(entry_null), _int(last_id))
+    else:
+        fold = GateFold()
+    verdicts = [(i, fold.judge(int(i), _int(t), _int(s))) for i, t, s in rows]
+    state.update((fold.n, fold.last_entry, fold.last_exit, fold.entry_null, fold.last_id))
+    verdicts = [v for v in verdicts if v[1] is not None]
+    yield pd.DataFrame({"id": [v[0] for v in verdicts], "accepted": [bool(v[1]) for v in verdicts]})
 
 
 def start_gate_stream(
-    gate_events: DataFrame,
-    output: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    retain_days: int | None = None,
+    gate_events: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Judge streamed badge events; each micro-batch's verdicts go to ``<output>/batch=<id>``.
 
-    State is kept per learner and holds the fold state of each of their days,
-    so one Python call judges all of a learner's rows in a micro-batch.
     Later micro-batches must carry higher ids than earlier ones, as events
-    arriving in id order do.  ``retain_days`` drops the state of days more
-    than that many days older than the learner's newest day; leave it unset
-    when very late events must still be judged against their day.
+    arriving in id order do.
     """
     ship_package(gate_events.sparkSession)
-
-    def judge(key, batches, state):
-        return _judge_learner(key, batches, state, retain_days)
-
-    judged = gate_events.select("id", "peer", "date", "time_s", "state").groupBy("peer").applyInPandasWithState(
-        judge, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    alone = F.when(F.col("date").isNull(), F.col("id"))
+    events = gate_events.select("id", "peer", "date", "time_s", "state", alone.alias("alone"))
+    judged = events.groupBy("peer", "date", "alone").applyInPandasWithState(
+        _judge_day, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
