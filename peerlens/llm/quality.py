@@ -115,28 +115,41 @@ def fit(documents: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS)
     held[order[::4]] = True
     if len(set(good[held])) < 2 or len(set(good[~held])) < 2:
         held = np.zeros(len(good), bool)
-    lists = rows["buckets"].combine_chunks()
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-    owner = np.repeat(np.arange(len(good)), sizes)
-    bucket, share = lists.flatten().to_numpy(), rows["shares"].combine_chunks().flatten().to_numpy()
-    weights = _descend(owner, bucket, share, good, ~held)
-    scores = np.bincount(owner, weights[bucket] * share, len(good))
+    parts = _in_parts(rows)
+    del rows
+    weights = _descend(parts, good, ~held)
+    scores = _scores(parts, weights)
     slope, offset = _calibrate(scores, good, held if held.any() else ~held)
     return QualityModel(weights.astype(np.float32), slope, offset)
 
 
-def _descend(owner, bucket, share, good, used) -> np.ndarray:
+def _in_parts(rows: pa.Table) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The entries of 200 documents at a time: their number, then document, bucket and share of each entry.  Keeps later steps small."""
+    parts = []
+    for batch in rows.select(["buckets", "shares"]).to_batches(max_chunksize=200):
+        sizes = batch.column("buckets").value_lengths().to_numpy(zero_copy_only=False)
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        bucket = batch.column("buckets").flatten().to_numpy().astype(np.uint16)
+        parts.append((len(sizes), owner, bucket, batch.column("shares").flatten().to_numpy().copy()))
+    return parts
+
+
+def _scores(parts, weights: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.bincount(owner, weights[bucket] * share, n) for n, owner, bucket, share in parts])
+
+
+def _descend(parts, good: np.ndarray, used: np.ndarray) -> np.ndarray:
     """Logistic regression by gradient steps scaled for each bucket."""
-    mine = used[owner]
-    owner, bucket, share = owner[mine], bucket[mine], share[mine]
     size = 1 << BUCKET_BITS
     weights, squares = np.zeros(size), np.full(size, 1e-12)
     balance = np.where(good == 1, 0.5 / max(1, good[used].sum()), 0.5 / max(1, (1 - good)[used].sum())) * used
+    starts = np.cumsum([0, *(part[0] for part in parts)])
     bias = 0.0
     for _ in range(_STEPS):
-        scores = np.bincount(owner, weights[bucket] * share, len(good)) + bias
-        error = (1 / (1 + np.exp(-np.clip(scores, -50, 50))) - good) * balance
-        slope = np.bincount(bucket, error[owner] * share, size) + _PENALTY * weights
+        error = (1 / (1 + np.exp(-np.clip(_scores(parts, weights) + bias, -50, 50))) - good) * balance
+        slope = _PENALTY * weights
+        for start, (_, owner, bucket, share) in zip(starts, parts):
+            slope += np.bincount(bucket, error[start + owner] * share, size)
         squares += slope**2
         weights -= _RATE * slope / np.sqrt(squares)
         bias -= error.sum()
