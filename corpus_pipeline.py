@@ -5,29 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlens.llm.mixing import mix_to_targets
-from peerlens.llm.near_dedup import near_duplicates
+from peerlens.llm.mixing import sample_to_targets
+from peerlens.llm.near_dedup import distinct_documents
 from peerlens.llm.packing import pack
 from peerlens.llm.personal_data import mask_personal_data
-from peerlens.llm.quality import quality_rules
+from peerlens.llm.quality import good_documents
 from peerlens.llm.queries import vocabulary_path
 from peerlens.llm.tables import stored
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that a verdict table keeps, with the columns they have."""
-    ids = stored(verdicts.where("kept").select("doc_id").distinct(), "kept_ids")
-    return docs.join(ids, "doc_id", "left_semi").select(*docs.columns)
-
-
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or the classifier trained on the labels."""
-    return _kept(docs, quality_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return _kept(docs, near_duplicates(docs))
+    return distinct_documents(docs)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +34,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach their target shares."""
-    return _kept(docs, mix_to_targets(docs))
+    return sample_to_targets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,9 +34,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _described(documents: DataFrame) -> DataFrame:
+def _described(documents: DataFrame, *carried: Column) -> DataFrame:
     return documents.select(
         "doc_id",
+        *carried,
         F.coalesce(F.col("source").cast("string"), F.lit(_NONE)).alias("source"),
         F.coalesce(F.col("lang").cast("string"), F.lit(_NONE)).alias("lang"),
         topic_of(F.col("text")).alias("topic"),
@@ -90,7 +91,19 @@ def mix_to_targets(
     fate.  A null source or language forms a group of its own; null and empty
     texts have no tokens, don't move any share and are kept.
     """
-    described = _described(documents)
+    return _drawn(documents, targets, power, seed).select("doc_id", *DIMENSIONS, "tokens", "probability", "kept")
+
+
+def sample_to_targets(
+    documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = POWER, seed: int = 0
+) -> DataFrame:
+    """The documents that ``mix_to_targets`` keeps, with all their columns."""
+    return _drawn(documents, targets, power, seed, F.struct("*").alias("document")).where("kept").select("document.*")
+
+
+def _drawn(documents: DataFrame, targets, power: float, seed: int, *carried: Column) -> DataFrame:
+    """Every document's cell, probability and draw, and the ``carried`` columns."""
+    described = _described(documents, *carried)
     cells = stored(described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows")), "cell_counts")
     chances = stored(rake(cells, targets, power), "chances")
     keys = list(DIMENSIONS)
@@ -100,4 +113,4 @@ def mix_to_targets(
         joined = spread_join(described, chances, keys, "rows")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_STEPS)) / F.lit(float(_STEPS))
     chance = F.when(F.col("tokens") == 0, 1.0).otherwise(F.col("probability"))
-    return joined.select("doc_id", *DIMENSIONS, "tokens", chance.alias("probability"), (draw < chance).alias("kept"))
+    return joined.withColumn("probability", chance).withColumn("kept", draw < F.col("probability"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.llm.tables import components, spread_join, stored, with_ids
+from peerlens.llm.tables import components, spread_join, stored, with_ids, without_ids
 from peerlens.llm.text import PLACES, mix, shingles
 from peerlens.session import ship_package
 
@@ -217,3 +217,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         .unionByName(empty)
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
+
+
+def distinct_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near-duplicates, with all its columns.
+
+    Rows that repeat both ``doc_id`` and text count once.  Documents without
+    shingles or without a ``doc_id`` are copies of nothing and stay.
+    """
+    found = near_duplicates(documents, shingle_words, percent)
+    marked = stored(
+        found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept")).where("rows > 1 or not kept"),
+        "copies",
+    )
+    single = without_ids(documents, marked.select("doc_id"), "doc_id")
+    repeated = with_ids(documents, marked.where("kept").select("doc_id"), "doc_id").dropDuplicates(["doc_id", "text"])
+    return single.select(*documents.columns).unionByName(repeated.select(*documents.columns))

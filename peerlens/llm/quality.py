@@ -171,19 +171,21 @@ def _calibrate(scores, good, used) -> tuple[float, float]:
     return float(line[0] / scale), float(line[1])
 
 
+def _judge_text(model: QualityModel, text: str | None) -> tuple[int, int, int, int, int, bool, float]:
+    """The values of ``_JUDGED`` for one text."""
+    text = text or ""
+    points = code_points(text)
+    starts, ends = word_bounds(points)
+    words = word_hashes(points, starts, ends)
+    symbols, lines, repeated = text_counts(text, words)
+    failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEAT_PERCENT * len(words)
+    return len(words), int((ends - starts).sum()), symbols, lines, repeated, failed, model.probability(points, words)
+
+
 def _judge(model: QualityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                points = code_points(text)
-                starts, ends = word_bounds(points)
-                words = word_hashes(points, starts, ends)
-                symbols, lines, repeated = text_counts(text, words)
-                failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEAT_PERCENT * len(words)
-                chance = model.probability(points, words)
-                rows.append((len(words), int((ends - starts).sum()), symbols, lines, repeated, failed, chance))
+            rows = [_judge_text(model, text.as_py()) for text in batch.column("text")]
             columns = list(zip(*rows)) or [()] * 7
             kinds = [pa.int64()] * 5 + [pa.bool_(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
@@ -216,3 +218,20 @@ def quality_rules(documents: DataFrame, labels: DataFrame, min_probability: floa
     )
     kept = ~F.col("base_failed") & (F.col("probability") >= min_probability)
     return judged.select("doc_id", *_JUDGED[:-1], kept.alias("kept"), "probability")
+
+
+def good_documents(documents: DataFrame, labels: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+    """The documents that ``quality_rules`` keeps, with all their columns.
+
+    Judges and filters in one pass, so no text is shuffled.  Rows without a
+    ``doc_id`` are judged like all others.
+    """
+    ship_package(documents.sparkSession)
+    model = fit(documents, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            verdicts = [_judge_text(model, text.as_py())[-2:] for text in batch.column("text")]
+            yield batch.filter(pa.array([not failed and chance >= min_probability for failed, chance in verdicts], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -47,6 +47,12 @@ def with_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return df.join(F.broadcast(ids) if small else ids, key)
 
 
+def without_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` isn't in ``ids``, null keys included; broadcast up to ``BROADCAST_IDS`` rows."""
+    small = ids.count() <= BROADCAST_IDS
+    return df.join(F.broadcast(ids) if small else ids, key, "left_anti")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph: (node, component), the smallest node naming each.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from peerlens.llm.mixing import mix_to_targets
+from peerlens.llm.mixing import mix_to_targets, sample_to_targets
 
 SCHEMA = "doc_id long, text string, lang string, source string, weight string"
 
@@ -27,4 +27,7 @@ def test_expected_shares_meet_the_targets(spark):
     assert all(abs(expected[s] / whole - r / sum(roots.values())) < 1e-3 for s, r in roots.items())
     assert all(abs(drawn[v] - expected[v]) < 0.1 * expected[v] + 50 for v in expected)
     assert all(r["kept"] for r in found if r["doc_id"] > 6000)
+    sample = sample_to_targets(spark.createDataFrame(rows, SCHEMA), targets, power=0.5)
+    kept = {r["doc_id"] for r in found if r["kept"]}
+    assert sorted(sample.collect()) == sorted(r for r in rows if r[0] in kept)
     assert mix_to_targets(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 from peerlens.llm import near_dedup
-from peerlens.llm.near_dedup import near_duplicates, shared_counts
+from peerlens.llm.near_dedup import distinct_documents, near_duplicates, shared_counts
 
 
 def brute_force(rows: list[tuple], size: int, percent: int) -> dict[int, tuple]:
@@ -72,6 +72,12 @@ def test_empty_and_repeated_rows(spark):
     assert sorted(tuple(r) for r in rows) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(1, "a b", "k"), (1, "a b", "k"), (2, "A b", "k"), (3, "c d", None), (4, None, "k"), (5, " ", "k"), (None, "a b", "k"), (1, "e f", "k")]
+    kept = distinct_documents(spark.createDataFrame(rows, "doc_id long, text string, kept string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, (rows[i] for i in (0, 3, 4, 5, 6, 7))))
+
+
 def test_common_items_span_column_blocks():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 30_000, 9_000)).astype(np.uint64) for _ in range(4)]

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from peerlens.llm.quality import quality_rules
+from peerlens.llm.quality import good_documents, quality_rules
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -39,5 +39,8 @@ def test_counts_and_held_out_accuracy(spark):
     assert sum(found[i]["kept"] == good[i] for i in judged) >= 0.97 * len(judged) > 40
     assert not any(r["kept"] for r in found.values() if r["base_failed"])
     assert quality_rules(docs.where("false"), labels).collect() == []
+    filtered = good_documents(docs, labels)
+    assert filtered.columns == docs.columns
+    assert sorted(map(tuple, filtered.collect())) == sorted(tuple(r) for r in docs.collect() if found[r["doc_id"]]["kept"])
     unlabelled = quality_rules(docs, labels.where("false")).collect()
     assert all(r["kept"] != r["base_failed"] for r in unlabelled)
