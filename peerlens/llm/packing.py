@@ -25,7 +25,7 @@ from peerlens.session import ship_package
 SEQUENCE_TOKENS, END_ID = 4096, 1
 # Patterns hold at most so many documents, with lengths in steps of 1 / UNITS of a sequence.
 PATTERN_DOCS, UNITS = 5, 64
-_CACHED_WORDS, _CACHED_LENGTH = 500_000, 64
+_CACHED_WORDS, _CACHED_LENGTH = 250_000, 64
 
 
 class WordTokenizer:

@@ -11,6 +11,8 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
+# Longer texts compute their powers anew, so that one of them doesn't hold memory for good.
+_KEPT_POWERS = 1 << 20
 # Odd multipliers that tell the places of an n-gram apart.
 PLACES = np.array([pow(0xD1342543DE82EF95, k + 1, 1 << 64) for k in range(16)], np.uint64)
 
@@ -21,7 +23,9 @@ def _power(base: int, n: int) -> np.ndarray:
     if have is None or len(have) < n:
         steps = np.full(max(n, 4096), base, np.uint64)
         steps[0] = 1
-        have = _powers[base] = np.cumprod(steps, dtype=np.uint64)
+        have = np.cumprod(steps, dtype=np.uint64)
+        if n <= _KEPT_POWERS:
+            _powers[base] = have
     return have
 
 
