@@ -152,3 +152,32 @@ def long_absences(gate_events: DataFrame, as_of: dt.date | str, time_absent: int
     return per_peer.where(F.col("last_out") - F.col("first_in") - F.col("inside") > F.lit(limit)).select(
         F.col("peer").alias("peers")
     )
+
+
+def campus_peaks(gate_events: DataFrame) -> DataFrame:
+    """For each day, the most people on campus at once and the first second with that many.
+
+    A visit is an entry whose learner's next event that day is an exit; it
+    covers the seconds from the entry up to the exit.  Entries and exits are
+    summed per second first, so a day is at most 86,400 rows however many
+    people come.  Columns: date, peak, peak_time_s.
+    """
+    events = gate_events.where(
+        F.col("date").isNotNull() & F.col("time_s").isNotNull() & F.col("state").isin(ENTRY, EXIT)
+    ).select("id", "peer", "date", "time_s", "state").distinct()
+    w = Window.partitionBy("peer", "date").orderBy("time_s", "id")
+    closed = events.select(
+        "date", "time_s", "state", F.lead("state").over(w).alias("next_state"), F.lead("time_s").over(w).alias("next_time")
+    ).where((F.col("state") == ENTRY) & (F.col("next_state") == EXIT) & (F.col("next_time") > F.col("time_s")))
+    steps = (
+        closed.select("date", F.explode(F.array(F.struct("time_s", F.lit(1).alias("step")), F.struct(F.col("next_time").alias("time_s"), F.lit(-1).alias("step")))).alias("s"))
+        .groupBy("date", "s.time_s")
+        .agg(F.sum("s.step").alias("step"))
+    )
+    present = F.sum("step").over(Window.partitionBy("date").orderBy("time_s"))
+    return (
+        steps.select("date", "time_s", present.alias("present"))
+        .groupBy("date")
+        .agg(F.max(F.struct("present", (-F.col("time_s")).alias("before"))).alias("top"))
+        .select("date", F.col("top.present").alias("peak"), (-F.col("top.before")).cast("int").alias("peak_time_s"))
+    )

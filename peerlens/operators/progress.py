@@ -632,3 +632,22 @@ def check_outcomes(checks: DataFrame, reviews: DataFrame, autotests: DataFrame,
         F.col("check_id").alias("id"), "peer", "task", "date", "start.checking_peer", F.col("start.time_s").alias("start_time_s"),
         "review_state", "autotest_state", eligible.alias("award_eligible"), "xp_amount",
     )
+
+
+def next_tasks(peers: DataFrame, tasks: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFrame:
+    """Tasks open to each learner: not passed yet, with the task before them passed.
+
+    Any award, of whatever amount, passes a task.  Roots of the curriculum are
+    open to everybody until passed.  Learners meet only the roots and the
+    children of what they passed, not the whole curriculum.
+    Columns: peer, task.
+    """
+    learners = peers.select(F.col("nickname").alias("peer")).distinct()
+    passed = (
+        checks.join(xp.select(F.col("check_id").alias("id")), "id", "left_semi").select("peer", "task").distinct()
+        .join(learners, "peer", "left_semi")
+    )
+    roots = tasks.where(F.col("parent_task").isNull()).select(F.col("title").alias("task")).distinct()
+    children = tasks.select(F.col("title"), F.col("parent_task").alias("task"))
+    following = passed.join(children, "task").select("peer", F.col("title").alias("task"))
+    return learners.crossJoin(roots).unionByName(following).distinct().join(passed, ["peer", "task"], "left_anti")

@@ -352,6 +352,14 @@ def open_ledger_pairs(spark: SparkSession, root: str) -> DataFrame:
     return opened
 
 
+def next_tasks(spark: SparkSession, root: str) -> DataFrame:
+    return progress.next_tasks(*_t(spark, root, "peers", "tasks", "checks", "xp"))
+
+
+def campus_peaks(spark: SparkSession, root: str) -> DataFrame:
+    return attendance.campus_peaks(*_t(spark, root, "gate_events"))
+
+
 def check_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return progress.check_outcomes(*_t(spark, root, "checks", "reviews", "autotests", "xp"))
 
