@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.ids import consecutive_ids, max_id
+from peerlens.operators.integrity import award_eligible_checks, judge_awards
 from peerlens.session import checkpoint_dir
 from peerlens.schema import VERDICTS
 from peerlens.sources.tables import School
@@ -689,3 +690,26 @@ def cascade_delete(school: School, learners: DataFrame, tasks: DataFrame) -> tup
         summary = summary.unionByName(p)
     del spark
     return pruned, summary
+
+
+def record_award_commands(
+    log: DataFrame, xp: DataFrame, checks: DataFrame, tasks: DataFrame, reviews: DataFrame, autotests: DataFrame
+) -> DataFrame:
+    """Judge a log of XP award calls as if each were inserted in turn, and number the accepted ones.
+
+    A call is rejected by the award rules, or when the same amount was awarded
+    to the check before, in the table or by an earlier call.  No award changes
+    whether another passes the rules, so only the first of equal calls counts.
+    Columns: seq, check_id, xp_amount, accepted, xp_id, reason.
+    """
+    pair = ["check_id", "xp_amount"]
+    calls = log.select(F.col("seq").alias("id"), *pair)
+    judged = judge_awards(calls, award_eligible_checks(reviews, autotests), checks, tasks)
+    stored = xp.join(calls.select("check_id"), "check_id", "left_semi").select(*pair).distinct().withColumn("stored", F.lit(True))
+    first = calls.groupBy(*pair).agg(F.min("id").alias("first"))
+    known = judged.join(stored, pair, "left").join(first, pair, "left")
+    repeated = F.coalesce("stored", F.lit(False)) | (F.col("id") > F.col("first"))
+    reason = F.coalesce("reason", F.when(repeated, F.lit("already awarded")))
+    verdicts = known.select(F.col("id").alias("seq"), *pair, reason.alias("reason")).checkpoint()
+    numbered = consecutive_ids(verdicts.where("reason is null").select("seq"), ["seq"], max_id(xp, "id"), "xp_id")
+    return verdicts.join(numbered, "seq", "left").select("seq", *pair, F.col("reason").isNull().alias("accepted"), "xp_id", "reason")

@@ -324,6 +324,17 @@ def record_autotest_commands(spark: SparkSession, root: str) -> DataFrame:
     return _autotest_log_job(spark, root, "record_autotest_commands", commands.record_autotest_commands)
 
 
+def record_award_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the log of XP award calls; write every call's verdict and the xp table with the new awards."""
+    log, xp, *rules = _t(spark, root, "award_commands", "xp", "checks", "tasks", "reviews", "autotests")
+    out = run_folder(spark, "record_award_commands")
+    commands.record_award_commands(log, xp, *rules).write.parquet(f"{out}/calls")
+    calls = spark.read.parquet(f"{out}/calls")
+    new = calls.where("accepted").select(F.col("xp_id").alias("id"), "check_id", "xp_amount")
+    xp.unionByName(new).write.parquet(f"{out}/xp")
+    return calls.select("seq", "accepted", "xp_id", "reason")
+
+
 def accrue_points(spark: SparkSession, root: str) -> DataFrame:
     """Accrue a point for every stored review Start onto the opening ledger; write the ledger."""
     ledger, checks, reviews = _t(spark, root, "ledger", "checks", "reviews")

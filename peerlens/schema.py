@@ -50,6 +50,7 @@ SCHEMAS: dict[str, StructType] = {
         ("time_s", IntegerType()),
         ("state", IntegerType()),
     ),
+    "award_commands": _schema(("seq", LongType()), ("call_date", DateType()), ("check_id", LongType()), ("xp_amount", LongType())),
     "review_commands": _schema(
         ("seq", LongType()),
         ("call_date", DateType()),
