@@ -32,9 +32,7 @@ def consecutive_ids(df: DataFrame, order: list[str | Column], base: int | Column
     sizes = dict((r["pid"], r["n"]) for r in counts)
     n_parts = ordered.rdd.getNumPartitions()
     starts = [0] + list(accumulate(sizes.get(p, 0) for p in range(n_parts)))[:-1] if n_parts else []
-    offset = F.element_at(
-        F.create_map(*[x for p, s in enumerate(starts) for x in (F.lit(p), F.lit(s).cast("long"))]), pid
-    ) if starts else F.lit(0).cast("long")
+    offset = F.get(F.array(*[F.lit(s).cast("long") for s in starts]), pid) if starts else F.lit(0).cast("long")
     index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
     base_col = base if isinstance(base, Column) else F.lit(int(base)).cast("long")
     return ordered.withColumn(id_col, base_col + offset + index + F.lit(1))
