@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlens.llm.mixing import sample_to_targets
+from peerlens.llm.mixing import SAMPLE_SHARE, sample_to_targets
 from peerlens.llm.near_dedup import distinct_documents
 from peerlens.llm.packing import pack
 from peerlens.llm.personal_data import mask_personal_data
@@ -34,7 +34,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach their target shares."""
-    return sample_to_targets(docs)
+    return sample_to_targets(docs, share=SAMPLE_SHARE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

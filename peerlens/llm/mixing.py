@@ -3,7 +3,9 @@
 Documents are counted in cells of equal source, language and topic.
 Iterative proportional fitting rakes the cells' token weights until every
 source, language and topic has its target share; each document is then kept
-with its cell's probability.  Only DataFrame functions run here.
+with its cell's probability.  The sample has a stated size, and cells wanted
+more than they hold are kept whole, so a tiny cell doesn't thin out the others.
+Only DataFrame functions run here.
 """
 
 from __future__ import annotations
@@ -17,6 +19,10 @@ DIMENSIONS = ("source", "lang", "topic")
 # A target is the natural share to this power: under 1, small groups gain weight.
 POWER = 0.9
 ROUNDS = 15
+# The share of all tokens that the corpus sample holds.
+SAMPLE_SHARE = 0.7
+# Without a stated size, cells kept whole may lack this share of the sample's tokens.
+LACKING = 0.0005
 # Up to this many cells are raked in one task and broadcast.
 FEW_CELLS = 50_000
 # Topics by what a text holds; the first that fits counts.
@@ -55,13 +61,42 @@ def _target(cells: DataFrame, name: str, weights: dict[str, float], power: float
     return wanted.crossJoin(F.broadcast(sums)).select(name, (F.col("wanted") / F.col("sum")).alias(f"{name}_target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = POWER) -> DataFrame:
+def _scale(raked: DataFrame, share: float | None) -> float:
+    """The factor that turns the cells' ratios into probabilities, those above 1 counting as 1.
+
+    Newton's method on a piecewise linear function of the factor: each step
+    solves for the cells that the last one kept whole, until these stay the same.
+    """
+    tokens, weight = raked.agg(F.sum("tokens"), F.sum(F.col("ratio") * F.col("tokens"))).first()
+    if not tokens:
+        return 1.0
+    factor, before = (1 + LACKING if share is None else share) * tokens / weight, None
+    while True:
+        whole = raked.where(F.col("ratio") * factor >= 1)
+        cells, held, wanted = whole.agg(F.count("*"), F.sum("tokens"), F.sum(F.col("ratio") * F.col("tokens"))).first()
+        if not cells or cells == before:
+            return factor
+        if share is None:
+            factor = (1 + LACKING) * held / (wanted - LACKING * (weight - wanted))
+        elif held < share * tokens:
+            factor = (share * tokens - held) / (weight - wanted)
+        else:
+            return factor
+        before = cells
+
+
+def rake(
+    cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = POWER, share: float | None = None
+) -> DataFrame:
     """Add each cell's ``probability`` of keeping a document.
 
     ``cells`` has the three dimensions, ``tokens`` and ``rows``.  Cells
-    without tokens get probability 1.  The most wanted cell is kept whole and
-    the others in proportion, so that what stays has the target shares.
+    without tokens get probability 1.  The others are kept in proportion to
+    how much they are wanted, and whole where that would pass 1; ``share`` is
+    the part of all tokens to keep, as in ``mix_to_targets``.
     """
+    if share is not None and not 0 < share <= 1:
+        raise ValueError("share must be above 0 and at most 1")
     full = cells.where("tokens > 0")
     for name in DIMENSIONS:
         full = full.join(_target(cells.where("tokens > 0"), name, (targets or {}).get(name, {}), power), name)
@@ -70,42 +105,54 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, p
     raked = full.coalesce(1) if few else full
     for _ in range(ROUNDS):
         for name in DIMENSIONS:
-            share = F.sum("weight").over(Window.partitionBy(name))
-            raked = raked.withColumn("weight", F.col("weight") * F.col(f"{name}_target") / share)
-    raked = stored(raked.select(*DIMENSIONS, "rows", (F.col("weight") / F.col("tokens")).alias("ratio")), "raked")
-    most = raked.agg(F.max("ratio").alias("most"))
-    scaled = raked.crossJoin(F.broadcast(most)).select(*DIMENSIONS, "rows", (F.col("ratio") / F.col("most")).alias("probability"))
+            total = F.sum("weight").over(Window.partitionBy(name))
+            raked = raked.withColumn("weight", F.col("weight") * F.col(f"{name}_target") / total)
+    raked = stored(raked.select(*DIMENSIONS, "rows", "tokens", (F.col("weight") / F.col("tokens")).alias("ratio")), "raked")
+    chance = F.least(F.lit(1.0), F.col("ratio") * _scale(raked, share))
+    scaled = raked.select(*DIMENSIONS, "rows", chance.alias("probability"))
     return scaled.unionByName(cells.where("tokens = 0").select(*DIMENSIONS, "rows", F.lit(1.0).alias("probability")))
 
 
 def mix_to_targets(
-    documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = POWER, seed: int = 0
+    documents: DataFrame,
+    targets: dict[str, dict[str, float]] | None = None,
+    power: float = POWER,
+    seed: int = 0,
+    share: float | None = None,
 ) -> DataFrame:
     """The keeping probability of every document and whether it is in the sample.
 
     ``targets`` may name weights for some values of ``source``, ``lang`` and
     ``topic``; the other values weigh their natural share to ``power``.
+    ``share`` is the part of all tokens that the sample is to hold; the larger
+    it is, the more cells are kept whole and fall short of their target.
+    Without it the sample is as large as it can be while these cells lack at
+    most ``LACKING`` of its tokens.
     Returns ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens`` (words),
     ``probability`` and ``kept``.  The draw depends on ``doc_id`` and ``seed``
     alone, so a rerun keeps the same documents and repeated rows share their
     fate.  A null source or language forms a group of its own; null and empty
     texts have no tokens, don't move any share and are kept.
     """
-    return _drawn(documents, targets, power, seed).select("doc_id", *DIMENSIONS, "tokens", "probability", "kept")
+    return _drawn(documents, targets, power, seed, share).select("doc_id", *DIMENSIONS, "tokens", "probability", "kept")
 
 
 def sample_to_targets(
-    documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = POWER, seed: int = 0
+    documents: DataFrame,
+    targets: dict[str, dict[str, float]] | None = None,
+    power: float = POWER,
+    seed: int = 0,
+    share: float | None = None,
 ) -> DataFrame:
     """The documents that ``mix_to_targets`` keeps, with all their columns."""
-    return _drawn(documents, targets, power, seed, F.struct("*").alias("document")).where("kept").select("document.*")
+    return _drawn(documents, targets, power, seed, share, F.struct("*").alias("document")).where("kept").select("document.*")
 
 
-def _drawn(documents: DataFrame, targets, power: float, seed: int, *carried: Column) -> DataFrame:
+def _drawn(documents: DataFrame, targets, power: float, seed: int, share: float | None, *carried: Column) -> DataFrame:
     """Every document's cell, probability and draw, and the ``carried`` columns."""
     described = _described(documents, *carried)
     cells = stored(described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows")), "cell_counts")
-    chances = stored(rake(cells, targets, power), "chances")
+    chances = stored(rake(cells, targets, power, share), "chances")
     keys = list(DIMENSIONS)
     if cells.count() <= FEW_CELLS:
         joined = described.join(F.broadcast(chances.drop("rows")), keys)

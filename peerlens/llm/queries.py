@@ -26,7 +26,7 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Sample the documents so that sources, languages and topics reach their target shares."""
-    return mixing.mix_to_targets(_table(spark, folder, "documents"))
+    return mixing.mix_to_targets(_table(spark, folder, "documents"), share=mixing.SAMPLE_SHARE)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,3 +31,16 @@ def test_expected_shares_meet_the_targets(spark):
     kept = {r["doc_id"] for r in found if r["kept"]}
     assert sorted(sample.collect()) == sorted(r for r in rows if r[0] in kept)
     assert mix_to_targets(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_tiny_cell_does_not_thin_out_the_others(spark):
+    rows = [(i, "word " * 50, "en" if i % 3 else "de", f"s{i % 4}", "c") for i in range(4000)]
+    rare = (9000, "word " * 5, "xx", "new", "c")
+
+    def kept(share, *more):
+        found = mix_to_targets(spark.createDataFrame([*rows, *more], SCHEMA), share=share).collect()
+        assert all(r["probability"] == 1 for r in found if r["doc_id"] == 9000)
+        return sum(r["tokens"] * r["probability"] for r in found) / sum(r["tokens"] for r in found)
+
+    assert abs(kept(None, rare) - kept(None)) < 0.01
+    assert all(abs(kept(share, rare) - share) < 1e-6 for share in (0.4, 0.97, 1.0))
