@@ -4,10 +4,11 @@ Every document becomes its set of word shingles.  Documents with equal sets
 collapse to one.  Each remaining set gets a fast similarity sketch: rounds of
 hashed bin placement, random at first and then one bin per round, so that each
 bin is sure to be filled and the sketch estimates the similarity with
-concentration bounds.  Bands of bins find documents that may be alike; links
-to the smallest document of each band, kept when the sketches agree roughly,
-gather them in clusters.  Inside a cluster all sets are compared in full, in
-blocks of bounded size, and only spanning links leave a block.
+concentration bounds.  Bands of bins find documents that may be alike.  The
+sketches of all documents of a band are compared with each other, and those
+that agree roughly gather in clusters.  Inside a cluster all sets are compared
+in full.  Both comparisons run in blocks of bounded size, and only spanning
+links leave a block.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ BANDS, BAND_ROWS = 30, 5
 BINS = BANDS * BAND_ROWS
 # Sketches that agree less than this don't put two documents in one cluster.
 ROUGH_SHARE = 0.6
-# Documents and shingles of one block of a cluster, on average at most.
+# Documents of one block of a band or cluster, and shingles of one of a cluster, on average at most.
 BLOCK_DOCS, BLOCK_SHINGLES = 400, 2_000_000
 _COLUMNS = 4096
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
@@ -81,15 +82,25 @@ def _signatures(size: int):
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose sketches agree in at least ROUGH_SHARE of the bins."""
+    """Spanning links between the documents of each block whose sketches agree in at least ROUGH_SHARE of the bins."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        one, two = (
-            np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS) for c in ("sketch", "other")
-        )
-        keep = pa.array((one == two).mean(axis=1) >= ROUGH_SHARE)
-        yield batch.select(["a", "b"]).filter(keep)
+        ones, others = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for members in batch.column("members"):
+            ids = members.values.field("doc_id").to_numpy()
+            bins = np.frombuffer(b"".join(members.values.field("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+            left = np.arange(len(ids))
+            while len(left) > 1:
+                first, left = left[0], left[1:]
+                reached = [first]
+                # A document that is reached once isn't compared again, so a group of copies takes one pass.
+                while reached and len(left):
+                    near = (bins[left] == bins[reached.pop()]).mean(axis=1) >= ROUGH_SHARE
+                    found = left[near]
+                    reached.extend(found)
+                    ones.append(ids[found])
+                    others.append(np.full(len(found), ids[first]))
+                    left = left[~near]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ones)), pa.array(np.concatenate(others))], ["a", "b"])
 
 
 def _sets(size: int):
@@ -153,9 +164,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     ``doc_id`` each get a row.  Other columns are ignored; an empty table
     gives an empty result.  Documents with a null ``doc_id`` are left out.
 
-    Within one cluster of different but similar texts the work grows with the
-    square of their number, in block products of some hundred documents; the
-    rows moved and written do not.  A link at the threshold is missed with a
+    Within one band or cluster of different texts the work grows with the square
+    of their number, in block products of some hundred documents; the rows
+    written do not.  A link at the threshold is missed with a
     chance under 1 in 100,000, as every band of the two sketches must differ.
     """
     ship_package(documents.sparkSession)
@@ -172,19 +183,23 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
     single = signatures.join(same.select("doc_id"), "doc_id", "left_semi")
     banded = stored(single.select("doc_id", F.explode("bands").alias("band")), "bands")
-    first = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("rows")).where("rows > 1")
-    pairs = stored(
-        spread_join(banded, first, ["band"], "rows").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct(),
-        "band_pairs",
-    )
-    sketches = single.select("doc_id", "sketch")
-    targets = pairs.groupBy("b").agg(F.count("*").alias("rows")).join(
-        sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("other")), "b"
+    # Near-copies share many bands; bands with the same documents are compared once.
+    shared = (
+        banded.groupBy("band")
+        .agg(F.count("*").alias("rows"), F.expr("bit_xor(xxhash64(doc_id))").alias("one"), F.expr("bit_xor(xxhash64(doc_id, 1))").alias("two"))
+        .where("rows > 1")
+        .groupBy("rows", "one", "two")
+        .agg(F.min("band").alias("band"))
+        .select("band", "rows", F.ceil(F.col("rows") / BLOCK_DOCS).cast("int").alias("parts"))
     )
+    chosen = stored(spread_join(banded, stored(shared, "shared_bands"), ["band"], "rows"), "band_members")
     alike = (
-        spread_join(pairs, targets, ["b"], "rows")
-        .join(sketches.withColumnRenamed("doc_id", "a"), "a")
-        .select("a", "b", "sketch", "other")
+        chosen.join(single.select("doc_id", "sketch"), "doc_id")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+        .groupBy("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
+        .select("members")
         .mapInArrow(_alike, "a long, b long")
     )
     clusters = components(alike).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))

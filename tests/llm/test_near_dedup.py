@@ -65,6 +65,17 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     assert grouped(near_duplicates(docs, 5, 80)) == brute_force(rows, 5, 80)
 
 
+def test_copies_among_texts_that_share_passages(spark):
+    # Invented texts: each holds 60 % of the same 200 words, and each pair is alike.
+    rng = random.Random(3)
+    pool, rows = [f"w{i}" for i in range(200)], []
+    for k in range(1500):
+        words = rng.sample(pool, 132)
+        rows += [(2 * k, " ".join(words[:120])), (2 * k + 1, " ".join(words[12:]))]
+    found = grouped(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80))
+    assert {d: c for d, (_, c, _) in found.items()} == {d: d - d % 2 for d, _ in rows}
+
+
 def test_empty_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).collect() == []
