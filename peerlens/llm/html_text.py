@@ -28,10 +28,17 @@ from peerlens.session import ship_package
 SAMPLE_PAGES, TRAINING_BLOCKS = 400, 60
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SILENT = frozenset("script style noscript template title head svg math iframe object canvas select option textarea button".split())
+_SILENT = frozenset(
+    "script style noscript template title head svg iframe object canvas select option textarea button "
+    "annotation annotation-xml mphantom".split()
+)
+# What can stand in a head; anything else ends it.
+_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup time tt u var wbr "
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover semantics annotation annotation-xml".split()
 )
 # Elements that a new block closes when they are still open.
 _SELF_CLOSING = {"p": None, "li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "th"}
@@ -78,7 +85,14 @@ class _Blocks(HTMLParser):
         self._silent -= tag in _SILENT
         self._links -= tag == "a"
 
+    def _end_head(self) -> None:
+        """End a head that was left open."""
+        while any(t == "head" for t, _ in self._open):
+            self._pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (tag not in _HEAD and self._open and self._open[-1][0] == "head"):
+            self._end_head()
         if tag == "br":
             self._parts.append(" ")
         if tag not in _INLINE:
@@ -114,6 +128,8 @@ class _Blocks(HTMLParser):
             self._pop()
 
     def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1][0] == "head" and not data.isspace():
+            self._end_head()
         if not self._silent:
             self._parts.append(data)
             self._linked += len(data) if self._links else 0

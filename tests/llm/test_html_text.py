@@ -38,6 +38,17 @@ def test_blocks_keep_places():
     assert [b[0] for b in found] == ["a", "b c", "d", "e", "f", "g"]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<body>", ""])
+def test_a_head_left_open_ends_where_the_text_starts(start):
+    found = blocks(f"<html><head><meta charset=utf-8><title>t</title><noscript><p>n</p></noscript><style>s</style>\n{start}Text<p>More")
+    assert [b[0] for b in found] == ["Text", "More"]
+
+
+def test_formulas_stay_in_their_paragraph():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert [b[0] for b in blocks(f"<article><p>So {formula} holds.</p></article>")] == ["So x=2 holds."]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_decoding_finds_the_best_labels(seed):
     rng = np.random.default_rng(seed)
