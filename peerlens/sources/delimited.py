@@ -28,7 +28,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from peerlens.functions.exprs import hms, parse_time
 from peerlens.schema import SCHEMAS
-from peerlens.session import ship_package
+from peerlens.session import run_folder, ship_package
 
 TIME_COLUMNS = ("time_s",)
 
@@ -148,15 +148,26 @@ def read_table_file(
 
 
 def csv_import(
-    spark: SparkSession, path: str, target: DataFrame, table: str, sep: str = ",", multiline: bool = True
+    spark: SparkSession, path: str, target: DataFrame | str, table: str, sep: str = ",", multiline: bool = True
 ) -> DataFrame:
-    """Append one delimited file to a typed table: the target's rows, then the file's.
+    """Append a delimited file, or a folder of them, to a stored table; return the table's rows, then the new ones.
 
-    Nothing is appended unless every line parses; the failure surfaces when
-    the result is first computed, before anything is written.
+    ``target`` is the folder of a Parquet table; a DataFrame is first stored
+    in a fresh folder.  One write parses every column, and a line or value
+    that does not parse fails it before anything is appended.
     """
+    schema = SCHEMAS[table]
+    folder = target
+    if isinstance(target, DataFrame):
+        folder = run_folder(spark, "imported_table")
+        target.select(*schema.fieldNames()).write.parquet(folder)
+    before = [f.rsplit("/", 1)[-1] for f in spark.read.schema(schema).parquet(folder).inputFiles()]
     incoming = read_table_file(spark, path, table, sep=sep, multiline=multiline)
-    return target.select(*SCHEMAS[table].fieldNames()).unionByName(incoming)
+    # This committer moves files into the table only after all tasks have succeeded.
+    incoming.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(folder)
+    written = spark.read.schema(schema).parquet(folder)
+    old = F.col("_metadata.file_name").isin(before)
+    return written.where(old).unionByName(written.where(~old))
 
 
 def csv_export(df: DataFrame, path: str, sep: str = ",", single_file: bool = True) -> DataFrame:

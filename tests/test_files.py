@@ -86,6 +86,22 @@ def test_one_bad_line_fails_the_file(spark, body):
         csv_import(spark, path, target, "gate_events", sep=";").collect()
 
 
+def test_import_appends_to_the_stored_table_or_not_at_all(spark):
+    folder = tempfile.mkdtemp(prefix="import-append-")
+    spark.createDataFrame([(0, "z", D, 1, 1)], GATE).write.parquet(f"{folder}/table")
+    export_table(spark.createDataFrame([(i, "p", D, i, 1) for i in range(1, 9)], GATE).repartition(3), f"{folder}/good", sep=";")
+    for name, time in (("good", None), ("bad", "9h30")):
+        if time:
+            os.mkdir(f"{folder}/{name}")
+            with open(f"{folder}/{name}/gate.csv", "w") as f:
+                f.write(f"a;b;c;d;e\n20;p;2026-03-10;09:00;1\n21;p;2026-03-10;{time};1\n")
+            with pytest.raises(Exception):
+                csv_import(spark, f"{folder}/{name}", f"{folder}/table", "gate_events", sep=";")
+        else:
+            assert csv_import(spark, f"{folder}/{name}", f"{folder}/table", "gate_events", sep=";").count() == 9
+        assert sorted(r["id"] for r in spark.read.parquet(f"{folder}/table").collect()) == list(range(9))
+
+
 def test_dataset_export_then_load_keeps_valid_rows(spark, sample_dirs):
     folder = tempfile.mkdtemp(prefix="dataset-")
     school = load_school(spark, sample_dirs["sf0.001"])
