@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.llm import html_text, language_model, mixing, near_dedup, neighbours, packing, personal_data, url_rules
+from peerlens.llm import exact_search, html_text, language_model, mixing, near_dedup, neighbours, packing, personal_data, url_rules
 from peerlens.llm import quality as quality_module
 
 
@@ -64,3 +64,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Find the ten nearest embeddings of every hundredth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the five embeddings with the greatest inner product for every fiftieth one, exactly."""
+    vectors = _table(spark, folder, "embeddings")
+    return exact_search.highest_products(vectors, vectors.where("vec_id % 50 = 0"))
