@@ -167,15 +167,16 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
     ordered = stored(possible.withColumn("turn", turn).select("asked", "id", "high", "turn"), "possible")
     first = stored(_exact(ordered.where(F.col("turn") <= k + 1), asked, different), "first_read")
     limits = first.groupBy("asked").agg(F.when(F.count("*") > k, F.min("score")).alias("limit"))
-    later = ordered.where(F.col("turn") > k + 1).join(limits, "asked").where("high >= limit")
+    later = stored(ordered.where(F.col("turn") > k + 1).join(limits, "asked").where("high >= limit"), "still_possible")
     scores = first.unionByName(_exact(later, asked, different))
 
     found = scores.join(different.select("id", "copies"), "id").select("asked", "score", F.explode("copies").alias("vec_id"))
     best = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id"))
-    answers = (
+    answers = stored(
         found.withColumn("place", best).where(F.col("place") <= k + 1)
         .groupBy("asked").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("answers"))
-        .join(asked.select(F.col("id").alias("asked"), "vector", "rows"), "asked").drop("asked")
+        .join(asked.select(F.col("id").alias("asked"), "vector", "rows"), "asked").drop("asked"),
+        "answers",
     )
     others = F.slice(F.filter("answers", lambda a: a["vec_id"] != F.col("query_id")), 1, k)
     return (
