@@ -85,6 +85,22 @@ def _known(df: DataFrame, col: str, keys: DataFrame, key: str, flag: str) -> Dat
     return df.join(k.withColumn(flag, F.lit(True)), F.col(col) == F.col(flag + "_k"), "left").drop(flag + "_k")
 
 
+def _stored_for(school: School, log: DataFrame) -> School:
+    """The school with only the checks of learners and tasks in a log, and their reviews and autotests.
+
+    A call looks at nothing else of these tables, which are far larger than a
+    log of some days; so they are cut before they are grouped or joined again.
+    """
+    pairs = log.select(F.col("checked_peer").alias("peer"), "task").distinct()
+    checks = school.checks.join(pairs, ["peer", "task"], "left_semi").select(*school.checks.columns).checkpoint()
+    ids = checks.select(F.col("id").alias("check_id")).distinct()
+
+    def of_checks(events: DataFrame) -> DataFrame:
+        return events.join(ids, "check_id", "left_semi").select(*events.columns).checkpoint()
+
+    return school.with_tables(checks=checks, reviews=of_checks(school.reviews), autotests=of_checks(school.autotests))
+
+
 def _first_per_key(df: DataFrame, ok: str, key: list[str], flag: str) -> DataFrame:
     """Mark rows that repeat the key of an earlier row (by seq) among rows where ``ok`` holds.
 
@@ -268,12 +284,13 @@ def apply_review_log(
     verdict_calls = log.where(~F.coalesce(F.col("state") == "Start", F.lit(False))) if verdicts else empty
 
     checkpoint_dir(spark)
+    known = _stored_for(school, log)
     # Decisions are checkpointed once: the id numbering and every output read
     # them back instead of recomputing the joins and windows behind them.
-    s = _decide_review_starts(start_calls, school).checkpoint() if starts else _no_review_starts(start_calls)
+    s = _decide_review_starts(start_calls, known).checkpoint() if starts else _no_review_starts(start_calls)
     ok_starts = s.where("accepted").select("seq", "checked_peer", "checking_peer", "task", "time_s", "call_date")
     if verdicts:
-        v = _decide_review_verdicts(verdict_calls, ok_starts, school, reviewer_must_exist).checkpoint()
+        v = _decide_review_verdicts(verdict_calls, ok_starts, known, reviewer_must_exist).checkpoint()
     else:
         v = _no_review_verdicts(verdict_calls)
 
@@ -357,6 +374,8 @@ def apply_autotest_log(
     """
     cols = ["seq", "call_date", "checked_peer", "task", "state", "time_s"]
     log = commands.select(*cols)
+    checkpoint_dir(commands.sparkSession)
+    last_id, school = max_id(school.autotests), _stored_for(school, log)
     empty = log.limit(0)
     start_calls = log.where(F.col("state") == "Start") if starts else empty
     verdict_calls = log.where(~F.coalesce(F.col("state") == "Start", F.lit(False))) if verdicts else empty
@@ -394,7 +413,6 @@ def apply_autotest_log(
         (F.col("_dup_stored").isNotNull(), "autotest already recorded"),
         (F.col("_repeat"), "autotest already recorded"),
     )
-    checkpoint_dir(commands.sparkSession)
     s = s.withColumn("reason", s_reason).withColumn("accepted", F.col("reason").isNull()).withColumn(
         "check_id", F.col("review_check")
     ).checkpoint()
@@ -446,9 +464,8 @@ def apply_autotest_log(
     )
     v = v.withColumn("reason", v_reason).withColumn("accepted", F.col("reason").isNull()).checkpoint()
 
-    base = max_id(school.autotests)
     accepted_rows = ok_starts.select("seq").unionByName(v.where("accepted").select("seq"))
-    new_ids = consecutive_ids(accepted_rows, ["seq"], base, "autotest_id")
+    new_ids = consecutive_ids(accepted_rows, ["seq"], last_id, "autotest_id")
     decided = s.select("seq", "accepted", "reason", "check_id", "time_s", F.lit("Start").alias("state")).unionByName(
         v.select("seq", "accepted", "reason", "check_id", "time_s", "state")
     )
@@ -648,8 +665,6 @@ def cascade_delete(school: School, learners: DataFrame, tasks: DataFrame) -> tup
     parent, and awards of checks a deleted learner only reviewed stay.
     Returns the pruned tables and a summary (table, rows_removed, rows_left).
     """
-    from peerlens.session import checkpoint_dir
-
     checkpoint_dir(school.peers.sparkSession)
     # The deleted keys are small sets; each is computed once and checkpointed,
     # so the ten pruned tables do not recompute them.
@@ -676,7 +691,6 @@ def cascade_delete(school: School, learners: DataFrame, tasks: DataFrame) -> tup
         xp=without(school.xp, "check_id", gone_checks),
         gate_events=without(school.gate_events, "peer", gone_peer),
     )
-    spark = school.peers.sparkSession
     parts = []
     for name, before in school.items():
         after = pruned.table(name)
@@ -688,7 +702,6 @@ def cascade_delete(school: School, learners: DataFrame, tasks: DataFrame) -> tup
     summary = parts[0]
     for p in parts[1:]:
         summary = summary.unionByName(p)
-    del spark
     return pruned, summary
 
 
@@ -702,9 +715,12 @@ def record_award_commands(
     whether another passes the rules, so only the first of equal calls counts.
     Columns: seq, check_id, xp_amount, accepted, xp_id, reason.
     """
+    checkpoint_dir(log.sparkSession)
     pair = ["check_id", "xp_amount"]
     calls = log.select(F.col("seq").alias("id"), *pair)
-    judged = judge_awards(calls, award_eligible_checks(reviews, autotests), checks, tasks)
+    named = calls.select("check_id").distinct()
+    events = [table.select("check_id", "state").join(named, "check_id", "left_semi") for table in (reviews, autotests)]
+    judged = judge_awards(calls, award_eligible_checks(*events), checks, tasks)
     stored = xp.join(calls.select("check_id"), "check_id", "left_semi").select(*pair).distinct().withColumn("stored", F.lit(True))
     first = calls.groupBy(*pair).agg(F.min("id").alias("first"))
     known = judged.join(stored, pair, "left").join(first, pair, "left")

@@ -11,16 +11,16 @@ nightly runs and can be passed as keywords.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlens.operators import attendance, commands, integrity, points, progress, social
-from peerlens.operators.gate_order import admit_gate_events as _admit_gate_events
+from peerlens.operators import attendance, commands, gate_order, integrity, points, progress, social
 from peerlens.plans.storage import committed
 from peerlens.schema import SCHEMAS
 from peerlens.session import resumable_folder, run_folder
-from peerlens.sources.tables import load_school, read_table
+from peerlens.sources.tables import School, load_school, read_table
 
 REPORT_DAY = dt.date(2026, 6, 16)
 BLOCK_PAIR = ("A", "DO")
@@ -231,7 +231,7 @@ def admit_gate_events(spark: SparkSession, root: str) -> DataFrame:
     """Judge the stored badge reads in id order; write accepted and rejected events."""
     (gate,) = _t(spark, root, "gate_events")
     out = run_folder(spark, "admit_gate_events")
-    judged = _by_outcome(_admit_gate_events(gate))
+    judged = _by_outcome(gate_order.admit_gate_events(gate))
     judged.write.partitionBy("outcome").parquet(out)
     return spark.read.schema(judged.schema).parquet(out).select("id", "accepted")
 
@@ -335,6 +335,72 @@ def record_award_commands(spark: SparkSession, root: str) -> DataFrame:
     return calls.select("seq", "accepted", "xp_id", "reason")
 
 
+def record_gate_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the log of badge reads; write every call's verdict and gate_events with the accepted reads."""
+    log, gate, peers = _t(spark, root, "gate_commands", "gate_events", "peers")
+    out = run_folder(spark, "record_gate_commands")
+    _commit_tables(spark, out, {"judged": gate_order.record_gate_commands(log, gate, peers)})
+    judged = spark.read.parquet(f"{out}/judged")
+    _commit_tables(spark, out, {"gate_events": _with_new_reads(gate, judged), "rejected_calls": judged.where("not accepted")})
+    return judged.select("seq", "accepted", "gate_event_id", "reason")
+
+
+def _with_new_reads(gate: DataFrame, judged: DataFrame) -> DataFrame:
+    """The gate events followed by the accepted calls."""
+    return gate.unionByName(judged.where("accepted").select(F.col("gate_event_id").alias("id"), "peer", "date", "time_s", "state"))
+
+
+def apply_command_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the review, autotest, award and badge logs in one run, each on what the logs before it left.
+
+    Every log writes the tables it changes, its verdicts and its rejected
+    calls as one step.  The next step reads them from there, so a run that is
+    started again with the same run id goes on after the last table written
+    and applies no call twice.  The new tables lie side by side in the run's
+    folder.  Columns: log, seq, accepted, new_id, reason.
+    """
+    out = resumable_folder(spark, "apply_command_logs", root)
+    school = load_school(spark, root)
+    logs = dict(zip(("review", "autotest", "award", "gate"), _t(spark, root, "review_commands", "autotest_commands", "award_commands", "gate_commands")))
+
+    def review(school: School) -> dict[str, DataFrame]:
+        result = commands.record_review_commands(logs["review"], school)
+        return {
+            "checks": school.checks.unionByName(result.new_checks),
+            "reviews": school.reviews.unionByName(result.new_reviews),
+            "ledger": result.ledger,
+            "calls": result.calls.withColumnRenamed("review_id", "new_id"),
+        }
+
+    def autotest(school: School) -> dict[str, DataFrame]:
+        result = commands.record_autotest_commands(logs["autotest"], school)
+        return {"autotests": school.autotests.unionByName(result.new_autotests), "calls": result.calls.withColumnRenamed("autotest_id", "new_id")}
+
+    def award(school: School) -> dict[str, DataFrame]:
+        calls = commands.record_award_commands(logs["award"], school.xp, school.checks, school.tasks, school.reviews, school.autotests)
+        new = calls.where("accepted").select(F.col("xp_id").alias("id"), "check_id", "xp_amount")
+        return {"xp": school.xp.unionByName(new), "calls": calls.withColumnRenamed("xp_id", "new_id")}
+
+    def gate(school: School) -> dict[str, DataFrame]:
+        judged = gate_order.record_gate_commands(logs["gate"], school.gate_events, school.peers)
+        return {"gate_events": _with_new_reads(school.gate_events, judged), "calls": judged.withColumnRenamed("gate_event_id", "new_id")}
+
+    calls = []
+    for name, step, changed in (
+        ("review", review, ("checks", "reviews", "ledger")), ("autotest", autotest, ("autotests",)), ("award", award, ("xp",)), ("gate", gate, ("gate_events",)),
+    ):
+        judged = f"{out}/calls_{name}"
+        # The verdicts are written last, so they mark the step as done.
+        if not committed(spark, judged):
+            tables = step(school)
+            verdicts = tables.pop("calls").select("seq", "accepted", "new_id", "reason")
+            rejected = logs[name].join(verdicts.where("not accepted").select("seq", "reason"), "seq")
+            _commit_tables(spark, out, {**tables, f"rejected_{name}": rejected, f"calls_{name}": verdicts})
+        school = school.with_tables(**{t: spark.read.schema(SCHEMAS[t]).parquet(f"{out}/{t}") for t in changed})
+        calls.append(spark.read.parquet(judged).select(F.lit(name).alias("log"), "seq", "accepted", "new_id", "reason"))
+    return reduce(DataFrame.unionByName, calls)
+
+
 def accrue_points(spark: SparkSession, root: str) -> DataFrame:
     """Accrue a point for every stored review Start onto the opening ledger; write the ledger."""
     ledger, checks, reviews = _t(spark, root, "ledger", "checks", "reviews")

@@ -51,6 +51,9 @@ SCHEMAS: dict[str, StructType] = {
         ("state", IntegerType()),
     ),
     "award_commands": _schema(("seq", LongType()), ("call_date", DateType()), ("check_id", LongType()), ("xp_amount", LongType())),
+    "gate_commands": _schema(
+        ("seq", LongType()), ("peer", StringType()), ("date", DateType()), ("time_s", IntegerType()), ("state", IntegerType())
+    ),
     "review_commands": _schema(
         ("seq", LongType()),
         ("call_date", DateType()),

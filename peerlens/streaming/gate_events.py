@@ -1,51 +1,39 @@
 """Badge events admitted or rejected as they stream in.
 
-The state of the gate order rule (see :mod:`peerlens.operators.gate_order`)
-is kept in Spark's state store with ``applyInPandasWithState``, one state
-row per learner and day, so a shared badge is spread over its days.  Rows
-without a date are judged on their own.  State is never dropped, because a
-late event of an old day must still see it.
+Every micro-batch is judged like a stored table (see
+:mod:`peerlens.operators.gate_order`), going on from a summary of the rows
+accepted before on each learner's day.  Each batch writes the summaries of the
+days that it touched beside its verdicts, and every ``FULL_EVERY`` batches all
+of them, so that a batch reads few files however long the stream has run.  A
+late event of an old day still finds its summary.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from peerlens.operators.gate_order import GateFold
+from peerlens.operators.gate_order import DAY, admit_gate_events, day_summaries, merge_summaries
 from peerlens.plans.storage import exists
 from peerlens.session import ship_package
 from peerlens.streaming import batch_folder
 
-OUTPUT_SCHEMA = "id long, accepted boolean"
-STATE_SCHEMA = "n long, last_entry int, last_exit int, entry_null boolean, last_id long"
+FULL_EVERY = 20
 
 
-def _int(value) -> int | None:
-    return None if pd.isna(value) else int(value)
+def _last_full(batch_id: int) -> int:
+    """The last batch up to this one that wrote all summaries."""
+    return batch_id // FULL_EVERY * FULL_EVERY
 
 
-def _judge_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Judge one learner's rows of one day in id order; copies of a row add no verdict."""
-    rows = sorted((row for batch in batches for row in zip(*(batch[c].tolist() for c in ("id", "time_s", "state")))), key=lambda r: r[0])
-    if not pd.isna(key[2]):
-        # A row without a date matches nothing: only an entry passes.
-        yield pd.DataFrame({"id": [rows[0][0]], "accepted": [_int(rows[0][2]) == 1]})
-        return
-    if state.exists:
-        n, last_entry, last_exit, entry_null, last_id = state.get
-        fold = GateFold(int(n), _int(last_entry), _int(last_exit), bool(entry_null), _int(last_id))
-    else:
-        fold = GateFold()
-    verdicts = [(i, fold.judge(int(i), _int(t), _int(s))) for i, t, s in rows]
-    state.update((fold.n, fold.last_entry, fold.last_exit, fold.entry_null, fold.last_id))
-    verdicts = [v for v in verdicts if v[1] is not None]
-    yield pd.DataFrame({"id": [v[0] for v in verdicts], "accepted": [bool(v[1]) for v in verdicts]})
+def _earlier_summaries(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The newest summary of each learner's day before a batch; None before the first one."""
+    if batch_id == 0:
+        return None
+    recent = spark.read.parquet(folder).where(F.col("batch").between(_last_full(batch_id - 1), batch_id - 1))
+    newest = recent.groupBy(*DAY).agg(F.max_by(F.struct("n", "entry", "exit", "last_id"), "batch").alias("s"))
+    return newest.select(*DAY, "s.*")
 
 
 def start_gate_stream(
@@ -54,19 +42,27 @@ def start_gate_stream(
     """Judge streamed badge events; each micro-batch's verdicts go to ``<output>/batch=<id>``.
 
     Later micro-batches must carry higher ids than earlier ones, as events
-    arriving in id order do.
+    arriving in id order do.  The summaries lie under ``<output>/_days``.
     """
     ship_package(gate_events.sparkSession)
-    alone = F.when(F.col("date").isNull(), F.col("id"))
-    events = gate_events.select("id", "peer", "date", "time_s", "state", alone.alias("alone"))
-    judged = events.groupBy("peer", "date", "alone").applyInPandasWithState(
-        _judge_day, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
-
-    writer = judged.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    days = f"{output.rstrip('/')}/_days"
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = _earlier_summaries(spark, days, batch_id)
+        verdicts = admit_gate_events(batch.select("id", *DAY, "time_s", "state"), earlier=earlier)
+        verdicts.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        judged = spark.read.schema(verdicts.schema).parquet(batch_folder(output, batch_id))
+        # A rejected row counts by its id alone, which tells its copies in a later batch.
+        seen = judged.where("date is not null").groupBy(*DAY).agg(F.max("id").alias("last_id"))
+        seen = seen.selectExpr(*DAY, "0L as n", "int(null) as entry", "int(null) as exit", "last_id")
+        now = day_summaries(judged.where("accepted")).unionByName(seen)
+        if earlier is not None:
+            before = earlier if batch_id == _last_full(batch_id) else earlier.join(seen.select(*DAY), DAY, "left_semi")
+            now = now.unionByName(before)
+        merge_summaries(now).write.mode("overwrite").parquet(batch_folder(days, batch_id))
+
+    writer = gate_events.writeStream.outputMode("append").foreachBatch(judge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

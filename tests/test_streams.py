@@ -12,7 +12,7 @@ from peerlens.operators.commands import accrue_points, seed_ledger
 from peerlens.operators.gate_order import admit_gate_events
 from peerlens.operators.integrity import admit_xp
 from peerlens.sources.tables import load_school
-from peerlens.streaming import stream_source
+from peerlens.streaming import gate_events, stream_source
 from peerlens.streaming.gate_events import start_gate_stream, streamed_verdicts
 from peerlens.streaming.new_peers import start_new_peer_stream, streamed_ledger_rows
 from peerlens.streaming.points import current_balances, start_points_stream
@@ -57,9 +57,10 @@ def school(spark, sample_dirs):
     return load_school(spark, sample_dirs["odd"])
 
 
-def test_gate_stream_equals_batch_with_restart(spark, school):
+def test_gate_stream_equals_batch_with_restart(spark, school, monkeypatch):
+    monkeypatch.setattr(gate_events, "FULL_EVERY", 2)
     scratch = tempfile.mkdtemp(prefix="gate-stream-")
-    files = _split(school.gate_events, f"{scratch}/split", 4)
+    files = _split(school.gate_events, f"{scratch}/split", 6)
     source, out, ck = f"{scratch}/source", f"{scratch}/out", f"{scratch}/ck"
     _stage(files[:2], source)
     q = start_gate_stream(stream_source(spark, source, "gate_events", max_files_per_trigger=1), out, ck)
