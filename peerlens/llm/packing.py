@@ -16,23 +16,29 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.llm.tables import stored
+from peerlens.llm.text import code_points, word_bounds, word_hashes
 from peerlens.session import ship_package
 
 SEQUENCE_TOKENS, END_ID = 4096, 1
 # Patterns hold at most so many documents, with lengths in steps of 1 / UNITS of a sequence.
 PATTERN_DOCS, UNITS = 5, 64
-_CACHED_WORDS, _CACHED_LENGTH = 250_000, 64
+# Words that a worker remembers, and characters that it tokenises at once.
+KNOWN_WORDS, CHARS_AT_ONCE = 1_000_000, 500_000
 
 
 class WordTokenizer:
-    """Token ids of texts, as little-endian 32-bit numbers, with common words remembered.
+    """Token ids of texts, with the words met lately remembered.
 
     The vocabulary never joins characters across white space, so a text's ids
-    are those of its words in turn.
+    are those of its words in turn.  Remembered words lie in arrays sorted by a
+    64-bit hash, about 40 bytes each, at most ``KNOWN_WORDS`` and those of one
+    call to :meth:`ids`.  Among as many words and a billion looked up, one in
+    10,000 runs takes a word for another.
     """
 
     def __init__(self, vocabulary: str):
@@ -40,38 +46,59 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._special = {i: t.content for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special}
-        # Words met lately, and those of the time before.
-        self._known: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
-        words = text.encode("utf-8", "surrogatepass").split()
-        if len(self._known) > _CACHED_WORDS:
-            self._known, self._older = {}, self._known
-        known, older = self._known, self._older
-        missing = set(words).difference(known)
-        known.update((w, older[w]) for w in missing if w in older)
-        new = [w for w in missing if w not in known]
-        known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
-        joined = b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(word) > _CACHED_LENGTH:
-                del known[word]
-        return joined
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        """Each word's ids.  One call for all, with a special token between them, is much faster than many."""
-        text = " ".join(words)
-        if not self._special or any(name in text for name in self._special.values()):  # names of special tokens in a text are ordinary text
+        # For each word its hash, where its ids start, their number, and the last call that met it.
+        self._words = np.zeros(0, [("hash", "u8"), ("start", "i8"), ("size", "i4"), ("met", "i4")])
+        self._ids, self._calls = np.zeros(0, "<u4"), 0
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        joined = "\n".join(texts)
+        points = code_points(joined)
+        starts, ends = word_bounds(points)
+        different, first, which = np.unique(word_hashes(points, starts, ends), return_index=True, return_inverse=True)
+        self._calls += 1
+        place = np.searchsorted(self._words["hash"], different)
+        new = np.append(self._words["hash"], np.uint64(0))[place] != different
+        new |= place == len(self._words)
+        if new.any():
+            words = [joined[s:e] for s, e in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            self._remember(different[new], place[new], words)
+            place = np.searchsorted(self._words["hash"], different)
+        self._words["met"][place] = self._calls
+        start, size = self._words["start"][place][which], self._words["size"][place][which]
+        after = np.cumsum(size, dtype=np.int64)
+        found = self._ids[np.repeat(start - after + size, size) + np.arange(size.sum())]
+        borders = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts[:-1]], dtype=np.int64))
+        self._forget()
+        return np.split(found, np.append(0, after)[borders])
+
+    def _remember(self, hashes: np.ndarray, places: np.ndarray, words: list[str]) -> None:
+        ids, sizes = self._encode(words)
+        rows = np.zeros(len(words), self._words.dtype)
+        rows["hash"], rows["size"], rows["start"] = hashes, sizes, len(self._ids) + np.cumsum(sizes) - sizes
+        self._words, self._ids = np.insert(self._words, places, rows), np.concatenate([self._ids, ids])
+
+    def _forget(self) -> None:
+        """Keep the half of the words that was met last, once there are too many."""
+        if len(self._words) > KNOWN_WORDS:
+            kept = self._words[self._words["met"] > np.median(self._words["met"])]
+            size = kept["size"].astype(np.int64)
+            start = np.cumsum(size) - size
+            self._ids = self._ids[np.repeat(kept["start"] - start, size) + np.arange(size.sum())]
+            kept["start"] = start
+            self._words = kept
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has.  One call with a special token between words is much faster than many."""
+        if not self._special or any(name in " ".join(words) for name in self._special.values()):  # names of special tokens in a text are ordinary text
             self._tokenizer.encode_special_tokens = True
-            found = self._tokenizer.encode_batch(words, add_special_tokens=False)
+            found = [f.ids for f in self._tokenizer.encode_batch(words, add_special_tokens=False)]
             self._tokenizer.encode_special_tokens = False
-            return [np.array(f.ids, "<u4").tobytes() for f in found]
+            return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found])
         mark, name = next(iter(self._special.items()))
         ids = np.array(self._tokenizer.encode_batch_fast([name.join(words)], add_special_tokens=False)[0].ids, "<u4")
-        cuts = 4 * np.flatnonzero(ids == mark)
-        data = ids.tobytes()
-        return [data[s:e] for s, e in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)])]
+        cuts = np.flatnonzero(ids == mark)
+        return np.delete(ids, cuts), np.diff(cuts, prepend=-1, append=len(ids)) - 1
 
 
 @lru_cache(maxsize=1)
@@ -80,17 +107,27 @@ def _tokenizer(vocabulary: str) -> WordTokenizer:
     return WordTokenizer(vocabulary)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``CHARS_AT_ONCE`` characters of text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64) // CHARS_AT_ONCE
+    cuts = np.flatnonzero(np.diff(ends, prepend=0, append=-1))
+    for start, end in zip([0, *cuts[:-1].tolist()], cuts.tolist()):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def _pieces(vocabulary: str, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = _tokenizer(vocabulary), np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = tokenizer.ids(text.as_py() or "") + end
+            found = tokenizer.ids([t or "" for t in batch.column("text").to_pylist()])
+            for doc_id, text_ids in zip(batch.column("doc_id").to_pylist(), found):
+                ids = text_ids.tobytes() + end
                 for piece, start in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[start : start + 4 * size]
                     rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
-            columns = zip(*rows) if rows else [()] * 5
+            columns = zip(*rows)
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+from peerlens.llm import packing
 from peerlens.llm.packing import non_negative_least_squares, pack, plan
 
 SCHEMA = "doc_id long, text string, length string"
@@ -37,6 +38,21 @@ def test_pieces_are_whole_and_sequences_full(spark):
     assert pack(spark.createDataFrame([], SCHEMA), path).collect() == []
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 50)
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(2)
+    plain = Tokenizer.from_file(path)
+    tokenizer = packing.WordTokenizer(open(path, encoding="utf-8").read())
+    for _ in range(40):
+        texts = [" ".join(f"w{rng.randint(0, 200)}é" for _ in range(rng.choice((0, 1, 12)))) for _ in range(4)]
+        found = tokenizer.ids(texts)
+        assert [f.tolist() for f in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plan_places_every_piece_once(seed):
     rng = np.random.default_rng(seed)
