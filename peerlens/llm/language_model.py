@@ -3,8 +3,8 @@
 The pieces of an existing vocabulary can spell a word in many ways.  Its
 probability is the sum over all of them, found by a forward recursion in log
 space.  Piece weights start from the order of the vocabulary and are fitted to
-the training words by expectation-maximisation.  Words that the training texts
-hold are arcs of the lattice as well.
+the training words by expectation-maximisation.  The end of a text is a piece
+too.
 
 Words are counted once for the corpus, and each distinct word is scored once.
 Documents look up the frequent words in a table of bounded size that every
@@ -29,7 +29,8 @@ from peerlens.session import ship_package
 # The most frequent words, at most, that every task keeps in memory.
 COMMON_WORDS = 200_000
 FITTING_ROUNDS = 2
-LONGEST_PIECE = 16
+# Letters of a word whose pieces are looked up at once.
+WINDOW = 20_000
 # Stands before each word, as the vocabulary marks a word's first piece.
 _START = b"\xff"
 _FLUSH, _SLOTS = 300_000, 1 << 20
@@ -50,7 +51,7 @@ def vocabulary_pieces(path: str) -> list[bytes]:
     mark = "▁".encode()
     pieces = (_START + p[len(mark) :] if p.startswith(mark) else p for p in named)
     single = [_START, *(bytes([b]) for b in range(256))]
-    return list(dict.fromkeys([*(p for p in pieces if mark not in p and len(p) <= LONGEST_PIECE), *single]))
+    return list(dict.fromkeys([*(p for p in pieces if mark not in p), *single]))
 
 
 class Lattice:
@@ -66,11 +67,12 @@ class Lattice:
         self._starts = np.searchsorted(self._hashes, np.arange(_SLOTS, dtype=np.uint64) << np.uint64(44))
         self._deepest = int(np.diff(self._starts, append=len(order)).max())
         self._weights = np.append(log_weights, -np.inf)
+        self._longest = max(map(len, pieces))
 
     def _pieces(self, words: np.ndarray) -> np.ndarray:
         """For words of equal length: the piece id at [length - 1, start, word], or -1."""
         count, size = words.shape
-        longest = min(size, LONGEST_PIECE)
+        longest = min(size, self._longest)
         found = np.full((longest, size, count), -1, np.int64)
         for length in range(1, longest + 1):
             starts = (np.arange(count) * size + np.arange(size - length + 1)[:, None]).ravel()
@@ -83,15 +85,34 @@ class Lattice:
             found[length - 1, : size - length + 1] = ids.reshape(-1, count)
         return found
 
-    def _sums(self, found: np.ndarray, back: bool) -> np.ndarray:
-        """Log-sums over all spellings up to each place, or from each place to the end."""
-        longest, size, count = found.shape
+    def _windows(self, words: np.ndarray):
+        """A function that goes through the pieces by where they start: (first start, found), some letters at a time."""
+        size = words.shape[1]
+
+        def found(low: int) -> tuple[int, np.ndarray]:
+            return low, self._pieces(words[:, low : low + WINDOW + self._longest - 1])[:, :WINDOW]
+
+        whole = [found(0)] if size <= WINDOW else None
+        return lambda back=False: whole or map(found, sorted(range(0, size, WINDOW), reverse=back))
+
+    def _before(self, windows, size: int, count: int) -> np.ndarray:
+        """Log-sums over all spellings up to each place."""
+        sums = np.full((size + 1, count), -np.inf)
+        sums[0] = 0
+        for low, found in windows():
+            for start in range(low, low + found.shape[1]):
+                ends = sums[start + 1 : start + 1 + len(found)]
+                np.logaddexp(ends, sums[start] + self._weights[found[: len(ends), start - low]], out=ends)
+        return sums
+
+    def _after(self, windows, size: int, count: int) -> np.ndarray:
+        """Log-sums over all spellings from each place to the end."""
         sums = np.full((size + 1, count), -np.inf)
-        sums[size if back else 0] = 0
-        for place in range(size - 1, -1, -1) if back else range(1, size + 1):
-            lengths = np.arange(1, min(longest, size - place if back else place) + 1)
-            start, other = (place, place + lengths) if back else (place - lengths, place - lengths)
-            sums[place] = np.logaddexp.reduce(sums[other] + self._weights[found[lengths - 1, start]], axis=0)
+        sums[size] = 0
+        for low, found in windows(back=True):
+            for start in range(low + found.shape[1] - 1, low - 1, -1):
+                ends = sums[start + 1 : start + 1 + len(found)]
+                sums[start] = np.logaddexp.reduce(ends + self._weights[found[: len(ends), start - low]], axis=0)
         return sums
 
     def _groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,26 +120,28 @@ class Lattice:
         sizes = np.array([len(w) + 1 for w in words])
         for size in np.unique(sizes):
             alike = np.flatnonzero(sizes == size)
-            for part in np.array_split(alike, -(-len(alike) * int(size) // 500_000)):
+            for part in np.array_split(alike, min(len(alike), -(-len(alike) * int(size) // 500_000))):
                 yield part, np.frombuffer(b"".join(_START + words[i] for i in part), np.uint8).reshape(len(part), size)
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """Natural logarithm of each word's probability."""
         scores = np.zeros(len(words))
         for at, letters in self._groups(words):
-            scores[at] = self._sums(self._pieces(letters), back=False)[-1]
+            scores[at] = self._before(self._windows(letters), *letters.shape[::-1])[-1]
         return scores
 
     def expected(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all spellings by their probability."""
         used = np.zeros(len(self._weights))
         for at, letters in self._groups(words):
-            found = self._pieces(letters)
-            before, after = self._sums(found, back=False), self._sums(found, back=True)
-            for length in range(1, len(found) + 1):
-                ids = found[length - 1, : len(before) - length]
-                share = np.exp(before[:-length] + self._weights[ids] + after[length:] - before[-1]) * counts[at]
-                used += np.bincount(ids.ravel() % len(used), share.ravel(), len(used))
+            windows, shape = self._windows(letters), letters.shape[::-1]
+            before, after = self._before(windows, *shape), self._after(windows, *shape)
+            for low, found in windows():
+                for length in range(1, len(found) + 1):
+                    ends = after[low + length : low + length + found.shape[1]]
+                    ids = found[length - 1, : len(ends)]
+                    share = np.exp(before[low : low + len(ends)] + self._weights[ids] + ends - before[-1]) * counts[at]
+                    used += np.bincount(ids.ravel() % len(used), share.ravel(), len(used))
         return used[:-1]
 
 
@@ -145,12 +168,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flushed()
 
 
-def _fit(words: DataFrame, pieces: list[bytes]) -> np.ndarray:
-    """Log-weights of the pieces: by rank at first, then by expected use in the training words."""
-    weights = -np.log(np.arange(len(pieces)) + 3.0)
+def _fit(words: DataFrame, pieces: list[bytes], ends: int) -> np.ndarray:
+    """Log-weights of the pieces and of the end: by rank at first, then by expected use in the training texts."""
+    weights = -np.log(np.arange(len(pieces) + 1) + 3.0)
     weights -= np.logaddexp.reduce(weights)
     for _ in range(FITTING_ROUNDS):
-        lattice = Lattice(pieces, weights)
+        lattice = Lattice(pieces, weights[:-1])
 
         def expect(batches: Iterator[pa.RecordBatch], lattice: Lattice = lattice) -> Iterator[pa.RecordBatch]:
             used = np.zeros(len(pieces))
@@ -160,7 +183,8 @@ def _fit(words: DataFrame, pieces: list[bytes]) -> np.ndarray:
             at = np.flatnonzero(used)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(used[at])], ["piece", "used"])
 
-        total = np.full(len(pieces), 0.01)
+        total = np.full(len(pieces) + 1, 0.01)
+        total[-1] += ends
         learnt = words.where("n > 0").select("word", "n").mapInArrow(expect, "piece long, used double")
         for row in learnt.groupBy("piece").agg(F.sum("used").alias("used")).collect():  # one row for each piece at most
             total[row["piece"]] += row["used"]
@@ -222,23 +246,20 @@ def score_documents(documents: DataFrame, vocabulary_path: str, folds: int = 7,
         .groupBy("word").agg(F.sum("n").alias("n"), F.sum("everywhere").alias("everywhere")),
         "word_counts",
     )
-    tokens, distinct, once = words.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
+    tokens, distinct = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     ends = texts.where("learn").count()
     tokens, distinct = (tokens or 0) + ends, distinct + (ends > 0)
-    # What Good and Turing leave for words not seen; only that share spells words with pieces.
-    unseen = min(0.5, max(once, 1) / tokens) if tokens else 1.0
     pieces = vocabulary_pieces(vocabulary_path)
-    lattice = Lattice(pieces, _fit(words, pieces))
+    weights = _fit(words, pieces, ends)
+    lattice = Lattice(pieces, weights[:-1])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.column("n").to_numpy()
-            spelt = lattice.score(batch.column("word").to_pylist()) + np.log(unseen)
-            with np.errstate(divide="ignore"):
-                whole = np.log((1 - unseen) * n / max(tokens, 1))
+            spelt = lattice.score(batch.column("word").to_pylist())
             columns = [
                 batch.column("word"), batch.column("everywhere"), pa.array((n > 0).astype(float)),
-                pa.array(np.log10((n + 1) / (tokens + distinct + 1))), pa.array(np.logaddexp(whole, spelt) / np.log(10)),
+                pa.array(np.log10((n + 1) / (tokens + distinct + 1))), pa.array(spelt / np.log(10)),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["word", "everywhere", "known", "base", "score"])
 
@@ -268,7 +289,7 @@ def score_documents(documents: DataFrame, vocabulary_path: str, folds: int = 7,
         .agg(*(F.sum(F.col(c) * F.col("times")).alias(f"rare_{c}") for c in ("known", "base", "score")))
     )
     end_base = float(np.log10((ends + 1) / (tokens + distinct + 1)))
-    end_score = float(np.log10((1 - unseen) * ends / tokens)) if ends else end_base
+    end_score = float(weights[-1] / np.log(10))
 
     def whole(name: str, end: float):
         return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) + F.lit(end)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.functions.ids import consecutive_ids
 from peerlens.llm.tables import components, spread_join, stored, with_ids, without_ids
 from peerlens.llm.text import PLACES, mix, shingles
 from peerlens.session import ship_package
@@ -237,14 +238,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 def distinct_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns.
 
-    Rows that repeat both ``doc_id`` and text count once.  Documents without
-    shingles or without a ``doc_id`` are copies of nothing and stay.
+    Rows that repeat both ``doc_id`` and text count once; of different texts
+    under one ``doc_id`` each is judged by itself.  Documents without shingles
+    or without a ``doc_id`` are copies of nothing and stay.
     """
-    found = near_duplicates(documents, shingle_words, percent)
-    marked = stored(
-        found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept")).where("rows > 1 or not kept"),
-        "copies",
-    )
-    single = without_ids(documents, marked.select("doc_id"), "doc_id")
-    repeated = with_ids(documents, marked.where("kept").select("doc_id"), "doc_id").dropDuplicates(["doc_id", "text"])
-    return single.select(*documents.columns).unionByName(repeated.select(*documents.columns))
+    named = documents.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").limit(1).count():
+        # Such rows get numbers of their own, in the order of doc_id.
+        rows = named.select(F.struct("*").alias("row"), "doc_id", "text").dropDuplicates(["doc_id", "text"])
+        numbered = consecutive_ids(rows, ["doc_id", F.xxhash64("text")], 0, "number")
+        apart = distinct_documents(numbered.select("row", "text", F.col("number").alias("doc_id")), shingle_words, percent)
+        return apart.select("row.*").unionByName(documents.where("doc_id is null"))
+    copies = stored(near_duplicates(documents, shingle_words, percent).where("not kept").select("doc_id"), "copies")
+    return without_ids(documents, copies, "doc_id").select(*documents.columns)

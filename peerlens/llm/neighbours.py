@@ -61,6 +61,13 @@ def _lists_to_probe(sample: np.ndarray, centres: np.ndarray, k: int, rng: np.ran
     return int(np.quantile(places, LIST_RECALL)) + 1 if places else 1
 
 
+def probed_lists(rows: np.ndarray, centres: np.ndarray, held: np.ndarray, probes: int, k: int) -> list[np.ndarray]:
+    """The nearest lists of each row: ``probes`` of them, or more until they hold ``k`` vectors besides its own."""
+    order = np.argsort((centres**2).sum(axis=1) - 2 * rows @ centres.T, axis=1, kind="stable")
+    enough = (np.cumsum(held[order], axis=1) <= k).sum(axis=1) + 1
+    return [own[: max(probes, n)] for own, n in zip(order, enough)]
+
+
 def scan(ids: np.ndarray, rows: np.ndarray, turned: np.ndarray, query_id: int, query: np.ndarray, rotation: np.ndarray, k: int):
     """The nearest ``k`` rows but the query's own: ids and exact distances, ties by id."""
     left = np.flatnonzero(ids != query_id)
@@ -111,18 +118,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, seed: int = 0)
     probes = _lists_to_probe(sample, centres, k, rng)
     rotation = np.linalg.qr(rng.standard_normal((dimensions, dimensions)))[0]
 
-    def deal(most: int):
-        def run(frames):
-            for frame in frames:
-                if len(frame):
-                    near = _ranked(np.stack(frame["embedding"]), centres, most)
-                    yield frame.loc[frame.index.repeat(most)].assign(list=near.ravel().astype(np.int32))
-
-        return run
+    def to_nearest(frames):
+        for frame in frames:
+            if len(frame):
+                yield frame.assign(list=_ranked(np.stack(frame["embedding"]), centres, 1)[:, 0].astype(np.int32))
 
     schema = "vec_id long, embedding array<double>, list int"
-    placed = stored(usable(vectors).where(right_size).mapInPandas(deal(1), schema), "placed")
-    asked = stored(usable(queries).where(right_size).mapInPandas(deal(probes), schema), "asked")
+    placed = stored(usable(vectors).where(right_size).mapInPandas(to_nearest, schema), "placed")
+    held = np.zeros(lists, np.int64)
+    for row in placed.groupBy("list").agg(F.count_distinct("vec_id").alias("n")).collect():  # a row for each list
+        held[row["list"]] = row["n"]
+
+    def to_many(frames):
+        for frame in frames:
+            if len(frame):
+                near = probed_lists(np.stack(frame["embedding"]), centres, held, probes, k)
+                counts = [len(own) for own in near]
+                yield frame.loc[frame.index.repeat(counts)].assign(list=np.concatenate(near).astype(np.int32))
+
+    asked = stored(usable(queries).where(right_size).mapInPandas(to_many, schema), "asked")
     parts = (  # one row for each list
         placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
         .join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_parts")), "list")

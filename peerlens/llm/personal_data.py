@@ -75,7 +75,7 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
             last = at + 1
         at = text.find("@", last)
     if _DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split(".")))]
         for m in _CARD.finditer(text):
             number = _digits(m[0]) if m.end() - m.start() >= 12 else ""
             if 12 <= len(number) <= 19 and luhn(number):

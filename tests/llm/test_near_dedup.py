@@ -84,9 +84,12 @@ def test_empty_and_repeated_rows(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    rows = [(1, "a b", "k"), (1, "a b", "k"), (2, "A b", "k"), (3, "c d", None), (4, None, "k"), (5, " ", "k"), (None, "a b", "k"), (1, "e f", "k")]
-    kept = distinct_documents(spark.createDataFrame(rows, "doc_id long, text string, kept string"))
-    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, (rows[i] for i in (0, 3, 4, 5, 6, 7))))
+    rows = [
+        (1, "a b", "k"), (1, "a b", "k"), (2, "A b", "k"), (3, "c d", None), (4, None, "k"), (5, " ", "k"), (None, "a b", "k"),
+        (1, "e f", "k"), (2, "g h", "k"), (6, "g h", "k"), (6, None, "k"),
+    ]
+    kept = distinct_documents(spark.createDataFrame(rows, "doc_id long, text string, digest string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, (rows[i] for i in (0, 3, 4, 5, 6, 7, 8, 10))))
 
 
 def test_common_items_span_column_blocks():

@@ -29,6 +29,14 @@ def test_recall_and_exact_distances(spark):
     assert hits >= 0.9 * 600
 
 
+def test_far_off_group_finds_enough(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, (rng.standard_normal(8) + (1000 if i < 4 else 0)).tolist(), 0) for i in range(1200)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    found = nearest(df, df.where("vec_id < 4")).collect()
+    assert len(found) == 40 and all({r["vec_id"] for r in found if r["query_id"] == q} >= set(range(4)) - {q} for q in range(4))
+
+
 def test_odd_vectors(spark):
     nan, one = float("nan"), [1.0, 0.0]
     rows = [(0, one), (5, one), (3, one), (3, one), (4, [0.0, 0.0]), (6, None), (7, [nan, 1.0]), (8, [None, 1.0]), (9, [1.0]), (2, [3.0, 0.0]), (None, one)]

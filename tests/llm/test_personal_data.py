@@ -17,6 +17,7 @@ TEXTS = [
     "card 4111 1111 1111 1111, 4111-1111-1111-1112, 4111111111111111 4111111111111111 end",
     "call +1 (743) 555-3824 now or +12 or +1-2-3-4-5-6-7-8-9.",
     "call 743-555-3824 today", "é +49 (30) 123456 ü@x.de", None, "", "1" * 5000, "nothing at all", "@" * 50, "a" * 3000 + "@", "+1" * 40,
+    "0" * 5000 + ".0.0.1",
 ]
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -32,7 +33,7 @@ def plain(text: str) -> list[tuple[int, int, int]]:
         for m in re.finditer(pattern, text):
             digits = re.sub(r"\D", "", m[0])
             good = {
-                "email": True, "ip": name == "ip" and all(len(p) < 9 and int(p) < 256 for p in m[0].split(".")),
+                "email": True, "ip": name == "ip" and all(re.fullmatch("0*([0-9]|[0-9][0-9]|1[0-9][0-9]|2[0-4][0-9]|25[0-5])", p) for p in m[0].split(".")),
                 "card": 12 <= len(digits) <= 19 and luhn(digits), "phone": 9 <= len(digits) <= 15,
             }
             if good[name]:
