@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.session import checkpoint_dir
+from peerlens.session import checkpoint_dir, run_folder
 
 
 def keep_max(df: DataFrame, value: str) -> DataFrame:
@@ -20,3 +20,14 @@ def keep_max(df: DataFrame, value: str) -> DataFrame:
     stored = df.checkpoint(eager=True)
     top = stored.agg(F.max(value).alias("_top"))
     return stored.join(F.broadcast(top), F.col(value) == F.col("_top"), "inner").drop("_top")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared checkpoint folder and read back.
+
+    For loops: unlike a checkpoint it also leaves behind what Spark has
+    inferred about the columns, which grows from round to round.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

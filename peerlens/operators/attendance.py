@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.frames import keep_max
+from peerlens.functions.graphs import undirected
 from peerlens.schema import ENTRY, EXIT
 
 
@@ -154,6 +155,43 @@ def long_absences(gate_events: DataFrame, as_of: dt.date | str, time_absent: int
     )
 
 
+def daily_visits(gate_events: DataFrame) -> DataFrame:
+    """All closed visits of all days that last a second or more; rows stored twice count once.
+
+    Columns: peer, date, entry_s, exit_s.
+    """
+    events = gate_events.where(
+        F.col("date").isNotNull() & F.col("time_s").isNotNull() & F.col("state").isin(ENTRY, EXIT)
+    ).select("id", "peer", "date", "time_s", "state").distinct()
+    w = Window.partitionBy("peer", "date").orderBy("time_s", "id")
+    following = events.select("peer", "date", "time_s", "state", F.lead("state").over(w).alias("next_state"), F.lead("time_s").over(w).alias("exit_s"))
+    return following.where((F.col("state") == ENTRY) & (F.col("next_state") == EXIT) & (F.col("exit_s") > F.col("time_s"))).select(
+        "peer", "date", F.col("time_s").alias("entry_s"), "exit_s"
+    )
+
+
+def friends_on_campus(friends: DataFrame, gate_events: DataFrame) -> DataFrame:
+    """Seconds that two friends spent on campus together, over all days.
+
+    Visits are cut at full hours, so a badge that comes and goes all day meets
+    a friend only within the same hours.  Columns: peer1, peer2,
+    seconds_together; peer1 is the smaller name.
+    """
+    pairs = undirected(friends, "peer1", "peer2")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("peer")).distinct()
+    hour, start = F.col("hour"), F.col("hour") * 3600
+    hours = (
+        daily_visits(gate_events).join(named, "peer", "left_semi")
+        .withColumn("hour", F.explode(F.sequence(F.floor(F.col("entry_s") / 3600), F.floor((F.col("exit_s") - 1) / 3600))))
+        .select("peer", "date", hour, F.greatest("entry_s", start).alias("since"), F.least("exit_s", start + 3600).alias("until"))
+    )
+    one = hours.withColumnsRenamed({"peer": "a", "since": "since_a", "until": "until_a"})
+    other = hours.withColumnsRenamed({"peer": "b", "since": "since_b", "until": "until_b"})
+    common = F.least("until_a", "until_b") - F.greatest("since_a", "since_b")
+    met = pairs.join(one, "a").join(other, ["b", "date", "hour"]).where(common > 0)
+    return met.groupBy(F.col("a").alias("peer1"), F.col("b").alias("peer2")).agg(F.sum(common).alias("seconds_together"))
+
+
 def campus_peaks(gate_events: DataFrame) -> DataFrame:
     """For each day, the most people on campus at once and the first second with that many.
 
@@ -162,13 +200,7 @@ def campus_peaks(gate_events: DataFrame) -> DataFrame:
     summed per second first, so a day is at most 86,400 rows however many
     people come.  Columns: date, peak, peak_time_s.
     """
-    events = gate_events.where(
-        F.col("date").isNotNull() & F.col("time_s").isNotNull() & F.col("state").isin(ENTRY, EXIT)
-    ).select("id", "peer", "date", "time_s", "state").distinct()
-    w = Window.partitionBy("peer", "date").orderBy("time_s", "id")
-    closed = events.select(
-        "date", "time_s", "state", F.lead("state").over(w).alias("next_state"), F.lead("time_s").over(w).alias("next_time")
-    ).where((F.col("state") == ENTRY) & (F.col("next_state") == EXIT) & (F.col("next_time") > F.col("time_s")))
+    closed = daily_visits(gate_events).select("date", F.col("entry_s").alias("time_s"), F.col("exit_s").alias("next_time"))
     steps = (
         closed.select("date", F.explode(F.array(F.struct("time_s", F.lit(1).alias("step")), F.struct(F.col("next_time").alias("time_s"), F.lit(-1).alias("step")))).alias("s"))
         .groupBy("date", "s.time_s")

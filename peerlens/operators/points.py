@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.functions.graphs import strong_components
+
 
 def net_transfers(ledger: DataFrame) -> DataFrame:
     """Net points per ordered pair: one direction minus the reverse.
@@ -98,3 +100,15 @@ def points_change_from_net(ledger: DataFrame) -> DataFrame:
         .agg(F.sum(contribution).alias("sum"))
         .orderBy(F.col("sum").desc_nulls_first(), "peer1")
     )
+
+
+def point_rings(ledger: DataFrame, min_points: int = 1) -> DataFrame:
+    """Groups of learners among whom review points can travel in a circle.
+
+    A learner pays another one if their ledger rows sum up to ``min_points``
+    or more.  Columns: peer, ring (its smallest name), ring_size.
+    """
+    paid = ledger.groupBy(F.col("checked_peer").alias("a"), F.col("checking_peer").alias("b")).agg(F.sum("points_amount").alias("points"))
+    rings = strong_components(paid.where(F.col("points") >= min_points))
+    sizes = rings.groupBy("component").agg(F.count("*").alias("ring_size"))
+    return rings.join(sizes, "component").select(F.col("node").alias("peer"), F.col("component").alias("ring"), "ring_size")

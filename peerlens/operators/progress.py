@@ -651,3 +651,26 @@ def next_tasks(peers: DataFrame, tasks: DataFrame, checks: DataFrame, xp: DataFr
     children = tasks.select(F.col("title"), F.col("parent_task").alias("task"))
     following = passed.join(children, "task").select("peer", F.col("title").alias("task"))
     return learners.crossJoin(roots).unionByName(following).distinct().join(passed, ["peer", "task"], "left_anti")
+
+
+def time_to_pass(checks: DataFrame, xp: DataFrame) -> DataFrame:
+    """For each task, the share of learners who passed it by each day after their first attempt.
+
+    Learners who haven't passed count as long as they were followed, up to the
+    latest date of any check.  They are summed up per task and day first, so
+    the running sums go over days, not learners.  Columns: task, day, at_risk,
+    passed, share_passed; a row for each day on which somebody passed.
+    """
+    dated = checks.where(F.col("peer").isNotNull() & F.col("task").isNotNull() & F.col("date").isNotNull())
+    awarded = xp.select(F.col("check_id").alias("id")).distinct().withColumn("awarded", F.lit(True))
+    tries = dated.join(awarded, "id", "left").groupBy("peer", "task").agg(
+        F.min("date").alias("start"), F.min(F.when(F.col("awarded"), F.col("date"))).alias("pass")
+    )
+    last = checks.agg(F.max("date").alias("last"))
+    followed = tries.join(F.broadcast(last)).select(
+        "task", F.datediff(F.coalesce("pass", "last"), "start").alias("day"), F.col("pass").isNotNull().alias("passed")
+    )
+    days = followed.groupBy("task", "day").agg(F.count("*").alias("gone"), F.count_if("passed").alias("passed"))
+    at_risk = F.sum("gone").over(Window.partitionBy("task").orderBy(F.desc("day")))
+    kept = F.product(1 - F.col("passed") / F.col("at_risk")).over(Window.partitionBy("task").orderBy("day"))
+    return days.withColumn("at_risk", at_risk).where("passed > 0").select("task", "day", "at_risk", "passed", (1 - kept).alias("share_passed"))

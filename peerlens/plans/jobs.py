@@ -437,6 +437,26 @@ def campus_peaks(spark: SparkSession, root: str) -> DataFrame:
     return attendance.campus_peaks(*_t(spark, root, "gate_events"))
 
 
+def friends_on_campus(spark: SparkSession, root: str) -> DataFrame:
+    return attendance.friends_on_campus(*_t(spark, root, "friends", "gate_events"))
+
+
+def point_rings(spark: SparkSession, root: str, min_points: int = 1) -> DataFrame:
+    return points.point_rings(*_t(spark, root, "ledger"), min_points)
+
+
+def friend_triangles(spark: SparkSession, root: str) -> DataFrame:
+    return social.friend_triangles(*_t(spark, root, "friends"))
+
+
+def reviewer_standing(spark: SparkSession, root: str) -> DataFrame:
+    return social.reviewer_standing(*_t(spark, root, "recommendations"))
+
+
+def time_to_pass(spark: SparkSession, root: str) -> DataFrame:
+    return progress.time_to_pass(*_t(spark, root, "checks", "xp"))
+
+
 def check_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return progress.check_outcomes(*_t(spark, root, "checks", "reviews", "autotests", "xp"))
 
