@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -135,9 +134,9 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(percent: int):
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("doc_id")
-        sets = [np.frombuffer(x, np.uint64) for x in group["items"]]
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("doc_id")
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["items"]]
         sizes = np.array([len(s) for s in sets])
         common = shared_counts(sets)
         linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
@@ -149,7 +148,8 @@ def _links(percent: int):
                 break
             label = lower
         ids = group["doc_id"].to_numpy()
-        return pd.DataFrame({"a": ids, "b": ids[label]})[label != np.arange(len(sets))]
+        other = label != np.arange(len(sets))
+        return pa.table({"a": ids[other], "b": ids[label][other]})
 
     return run
 
@@ -222,7 +222,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
         .groupBy("cluster", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
-    found = components(blocks.applyInPandas(_links(percent), "a long, b long"))
+    found = components(blocks.applyInArrow(_links(percent), "a long, b long"))
     named = same.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "n_shingles", "digest", F.coalesce("component", "doc_id").alias("component_id"), "rows"
     )
