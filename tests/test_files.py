@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -158,3 +159,23 @@ def test_loader_judges_rows_in_file_order(spark):
     reasons = spark.read.parquet(f"{folder}/out/checks").where("outcome = 'rejected'").select("id", "reason")
     assert "outcome" in spark.read.parquet(f"{folder}/out/checks").columns
     assert dict(rows(reasons)) == {2: "duplicate unique key", 3: "unknown peer", 4: "null peer"}
+
+
+def test_rejected_rows_do_not_block_later_ones(spark):
+    from peerlens.plans.dataset import reject_repeats
+
+    rng, rows = random.Random(2), []
+    for pos in range(300):
+        rows.append(("f", pos, rng.randint(0, 90), rng.choice([None, *range(40)]), "bad" if pos % 9 == 0 else None))
+    ids, values, expected = set(), set(), {}
+    for _, pos, key, value, reason in rows:
+        if reason is None:
+            reason = "duplicate key" if key in ids else "duplicate unique key" if value in values else None
+            if reason is None:
+                ids.add(key)
+                values |= {value} - {None}
+        expected[pos] = reason
+    df = spark.createDataFrame(rows, "_file string, _pos long, id long, value long, reason string")
+    found = reject_repeats(df, {"duplicate key": ["id"], "duplicate unique key": ["value"]}).collect()
+    assert len(found) == len(rows)
+    assert {r["_pos"]: r["reason"] is None for r in found} == {pos: reason is None for pos, reason in expected.items()}
