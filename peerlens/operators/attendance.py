@@ -155,8 +155,8 @@ def long_absences(gate_events: DataFrame, as_of: dt.date | str, time_absent: int
     )
 
 
-def daily_visits(gate_events: DataFrame) -> DataFrame:
-    """All closed visits of all days that last a second or more; rows stored twice count once.
+def daily_visits(gate_events: DataFrame, shortest_s: int = 1) -> DataFrame:
+    """All closed visits of all days that last ``shortest_s`` seconds or more; rows stored twice count once.
 
     Columns: peer, date, entry_s, exit_s.
     """
@@ -165,7 +165,7 @@ def daily_visits(gate_events: DataFrame) -> DataFrame:
     ).select("id", "peer", "date", "time_s", "state").distinct()
     w = Window.partitionBy("peer", "date").orderBy("time_s", "id")
     following = events.select("peer", "date", "time_s", "state", F.lead("state").over(w).alias("next_state"), F.lead("time_s").over(w).alias("exit_s"))
-    return following.where((F.col("state") == ENTRY) & (F.col("next_state") == EXIT) & (F.col("exit_s") > F.col("time_s"))).select(
+    return following.where((F.col("state") == ENTRY) & (F.col("next_state") == EXIT) & (F.col("exit_s") - F.col("time_s") >= shortest_s)).select(
         "peer", "date", F.col("time_s").alias("entry_s"), "exit_s"
     )
 
@@ -213,3 +213,50 @@ def campus_peaks(gate_events: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("present", (-F.col("time_s")).alias("before"))).alias("top"))
         .select("date", F.col("top.present").alias("peak"), (-F.col("top.before")).cast("int").alias("peak_time_s"))
     )
+
+
+def daily_reach(gate_events: DataFrame) -> DataFrame:
+    """One summary a day, from which ``reach_between`` and ``rolling_reach`` answer any range of days.
+
+    Columns: date, visits, visitors (a sketch of the distinct badges, 16 KB at
+    most, with a standard error under 1 %) and lengths (how many visits had
+    each length in seconds).  A day has at most 86,400 lengths, however many
+    people come.
+    """
+    closed = daily_visits(gate_events, shortest_s=0).select("peer", "date", (F.col("exit_s") - F.col("entry_s")).alias("length_s"))
+    lengths = closed.groupBy("date", "length_s").agg(F.count("*").alias("n"))
+    days = lengths.groupBy("date").agg(F.sum("n").alias("visits"), F.collect_list(F.struct("length_s", "n")).alias("lengths"))
+    badges = closed.groupBy("date").agg(F.hll_sketch_agg("peer", 14).alias("visitors"))
+    return days.join(badges, "date").select("date", "visits", "visitors", "lengths")
+
+
+def _reach(summaries: DataFrame) -> DataFrame:
+    """Merge the summaries that carry the same date."""
+    totals = summaries.groupBy("date").agg(
+        F.sum("visits").alias("visits"), F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors")
+    )
+    lengths = summaries.select("date", F.inline("lengths")).groupBy("date", "length_s").agg(F.sum("n").alias("n"))
+    up_to = lengths.withColumn("up_to", F.sum("n").over(Window.partitionBy("date").orderBy("length_s")))
+
+    def length_at(percent: int) -> F.Column:
+        return F.min(F.when(100 * F.col("up_to") >= percent * F.col("visits"), F.col("length_s"))).cast("long")
+
+    return (
+        up_to.join(totals, "date").groupBy("date", "visits", "visitors")
+        .agg(length_at(50).alias("median_s"), length_at(90).alias("p90_s"))
+    )
+
+
+def rolling_reach(summaries: DataFrame, days: int = 28) -> DataFrame:
+    """Visits, distinct visitors and visit lengths of the ``days`` days that end on each day with a visit.
+
+    Half of the visits are at most ``median_s`` long and nine in ten at most
+    ``p90_s``.  Columns: date, visits, visitors, median_s, p90_s.
+    """
+    later = F.explode(F.sequence("date", F.date_add("date", days - 1)))
+    return _reach(summaries.withColumn("date", later).join(summaries.select("date"), "date", "left_semi"))
+
+
+def reach_between(summaries: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
+    """The figures of ``rolling_reach`` for the days from ``first`` to ``last``; no row if nobody came."""
+    return _reach(summaries.where(F.col("date").between(_date(first), _date(last))).withColumn("date", _date(last)))

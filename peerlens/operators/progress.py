@@ -9,11 +9,14 @@ meant to compute, both forms exist: ``name`` follows the SQL, and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.exprs import block_of, hms, pct, state_rank
 from peerlens.functions.frames import keep_max
+from peerlens.operators.attendance import daily_visits
 from peerlens.schema import STATES
 
 
@@ -674,3 +677,30 @@ def time_to_pass(checks: DataFrame, xp: DataFrame) -> DataFrame:
     at_risk = F.sum("gone").over(Window.partitionBy("task").orderBy(F.desc("day")))
     kept = F.product(1 - F.col("passed") / F.col("at_risk")).over(Window.partitionBy("task").orderBy("day"))
     return days.withColumn("at_risk", at_risk).where("passed > 0").select("task", "day", "at_risk", "passed", (1 - kept).alias("share_passed"))
+
+
+def learner_months(peers: DataFrame, checks: DataFrame, reviews: DataFrame, xp: DataFrame, gate_events: DataFrame) -> DataFrame:
+    """What each learner did in each month: checks, XP, reviews given and seconds on campus.
+
+    A review counts for the reviewer who started it, in the month of its
+    check.  Every source is summed per learner and month before the sources
+    meet, so nobody's busy month is one task; rows stored twice count once.
+    Columns: peer, month (its first day), checks, xp, reviews_given, campus_s,
+    xp_so_far (this month's and all earlier XP); months without a check,
+    review or time on campus have no row.
+    """
+    month = F.trunc("date", "month").cast("date").alias("month")
+    dated = checks.where(F.col("date").isNotNull()).select("id", "peer", "date").dropDuplicates(["id"])
+    awards = xp.dropDuplicates(["id"]).groupBy(F.col("check_id").alias("id")).agg(F.sum("xp_amount").alias("xp"))
+    started = reviews.where(F.col("state") == "Start").select("id", "check_id", F.col("checking_peer").alias("peer")).dropDuplicates(["id"])
+    sources = (
+        dated.join(awards, "id", "left").groupBy("peer", month).agg(F.count("*").alias("checks"), F.sum("xp").alias("xp")),
+        started.join(dated.select(F.col("id").alias("check_id"), "date"), "check_id").groupBy("peer", month).agg(F.count("*").alias("reviews_given")),
+        daily_visits(gate_events).groupBy("peer", month).agg(F.sum(F.col("exit_s") - F.col("entry_s")).alias("campus_s")),
+    )
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
+    figures = ("checks", "xp", "reviews_given", "campus_s")
+    months = together.groupBy("peer", "month").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in figures])
+    learners = peers.select(F.col("nickname").alias("peer"))
+    so_far = F.sum("xp").over(Window.partitionBy("peer").orderBy("month"))
+    return months.join(learners, "peer", "left_semi").withColumn("xp_so_far", so_far)

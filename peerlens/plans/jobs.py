@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlens.operators import attendance, commands, gate_order, integrity, points, progress, social
+from peerlens.operators import attendance, commands, gate_order, integrity, matching, points, progress, references, social
 from peerlens.plans.storage import committed
 from peerlens.schema import SCHEMAS
 from peerlens.session import resumable_folder, run_folder
@@ -457,6 +460,62 @@ def time_to_pass(spark: SparkSession, root: str) -> DataFrame:
     return progress.time_to_pass(*_t(spark, root, "checks", "xp"))
 
 
+def learner_months(spark: SparkSession, root: str) -> DataFrame:
+    return progress.learner_months(*_t(spark, root, "peers", "checks", "reviews", "xp", "gate_events"))
+
+
+def match_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    return matching.match_reviewers(*_t(spark, root, "peers", "tasks", "checks", "xp"))
+
+
+def campus_reach(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """Write one summary for each day of gate events; return the rolling figures, made from the summaries alone."""
+    out = run_folder(spark, "campus_reach")
+    attendance.daily_reach(*_t(spark, root, "gate_events")).write.parquet(out)
+    return attendance.rolling_reach(spark.read.parquet(out), days)
+
+
+def repair_references(spark: SparkSession, root: str) -> DataFrame:
+    """Write the names that aren't registered, and every table that uses names with those known mended."""
+    school, out = load_school(spark, root), run_folder(spark, "repair_references")
+    references.broken_names(school).write.parquet(f"{out}/broken_names")
+    broken = spark.read.parquet(f"{out}/broken_names")
+    for table in references.NAMING:
+        references.with_registered_names(school.table(table), table, broken).write.parquet(f"{out}/{table}")
+    return broken
+
+
+NIGHTLY_REPORTS = (
+    net_transfers, completed_tasks, stayed_on_campus, check_success_rate, points_change, points_change_from_net, top_task_per_day,
+    last_review_duration, block_completers, recommended_reviewer, block_start_shares, most_friends, birthday_check_rates, total_xp,
+    passed_two_not_third, task_depth, lucky_days, most_tasks_peer, most_xp_peer, longest_on_campus, early_arrivals, frequent_leavers,
+    last_arrival, long_absences,
+)
+
+
+def publish_reports(spark: SparkSession, root: str, at_once: int = 4) -> DataFrame:
+    """Run the nightly reports, some at once, and write each as a table named after it.
+
+    A report that fails doesn't stop the others: its ``rows`` are NULL, and
+    the table ``failures`` beside the reports says why.  Columns: report, rows.
+    """
+    out = run_folder(spark, "publish_reports")
+
+    def publish(report) -> tuple[str, int | None, str | None]:
+        name = report.__name__
+        try:
+            found = report(spark, root)
+            found.write.parquet(f"{out}/{name}")
+            return name, spark.read.schema(found.schema).parquet(f"{out}/{name}").count(), None
+        except (PySparkException, Py4JJavaError) as error:
+            return name, None, str(error)
+
+    with ThreadPool(at_once) as pool:
+        done = spark.createDataFrame(pool.map(publish, NIGHTLY_REPORTS, chunksize=1), "report string, rows long, failure string")
+    done.where("failure is not null").select("report", "failure").write.parquet(f"{out}/failures")
+    return done.select("report", "rows")
+
+
 def check_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return progress.check_outcomes(*_t(spark, root, "checks", "reviews", "autotests", "xp"))
 
