@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.ids import consecutive_ids
-from peerlens.llm.tables import components, spread_join, stored, with_ids, without_ids
+from peerlens.llm.tables import components, ready_workers, spread_join, stored, with_ids, without_ids
 from peerlens.llm.text import PLACES, mix, shingles
-from peerlens.session import ship_package
 
 BANDS, BAND_ROWS = 30, 5
 BINS = BANDS * BAND_ROWS
@@ -170,7 +169,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     written do not.  A link at the threshold is missed with a
     chance under 1 in 100,000, as every band of the two sketches must differ.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     texts = documents.where("doc_id is not null").select("doc_id", "text")
     signatures = stored(
         texts.mapInArrow(

@@ -20,9 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.llm.tables import stored
+from peerlens.llm.tables import ready_workers, stored
 from peerlens.llm.text import code_points, word_bounds, word_hashes
-from peerlens.session import ship_package
 
 SEQUENCE_TOKENS, END_ID = 4096, 1
 # Patterns hold at most so many documents, with lengths in steps of 1 / UNITS of a sequence.
@@ -266,7 +265,7 @@ def pack(documents: DataFrame, vocabulary_path: str, size: int = SEQUENCE_TOKENS
     ``vocabulary_path`` is a tokenizers file whose tokens don't span white
     space; it is read here and sent to the tasks.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     with open(vocabulary_path, encoding="utf-8") as f:
         vocabulary = f.read()
     pieces = stored(

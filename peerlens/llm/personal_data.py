@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.session import ship_package
+from peerlens.llm.tables import ready_workers
 
 KINDS = ("email", "ip", "card", "phone")
 LABELERS = 6
@@ -243,7 +243,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     such data gives zeros and an empty string; repeated rows get equal rows;
     other columns are ignored.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     accepted = fit(documents)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
@@ -266,7 +266,7 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
 
     All rows and columns stay; a null text stays null.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     accepted = fit(documents)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

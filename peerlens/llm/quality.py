@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.llm.tables import ready_workers
 from peerlens.llm.text import code_points, grams, mix, word_bounds, word_hashes
-from peerlens.session import ship_package
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW = 10, 20, 5
@@ -209,7 +209,7 @@ def quality_rules(documents: DataFrame, labels: DataFrame, min_probability: floa
     as empty and fails; repeated rows are judged alike; other columns are
     ignored; labels without a document, or null, are ignored.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     model = fit(documents, labels)
     judged = documents.select("doc_id", "text").mapInArrow(
         _judge(model),
@@ -226,7 +226,7 @@ def good_documents(documents: DataFrame, labels: DataFrame, min_probability: flo
     Judges and filters in one pass, so no text is shuffled.  Rows without a
     ``doc_id`` are judged like all others.
     """
-    ship_package(documents.sparkSession)
+    ready_workers(documents.sparkSession)
     model = fit(documents, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

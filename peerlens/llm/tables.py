@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlens.session import run_folder
+from peerlens.session import run_folder, ship_package
 
 # A key is hot when it holds more than 1 / HOT_SHARE of the rows, so at most HOT_SHARE keys are.
 HOT_SHARE = 200
 # Joins against at most this many ids broadcast them (16 MB of ids at most).
 BROADCAST_IDS = 1_000_000
+# Python workers get about so many bytes of rows at once, unless the session sets its own limit.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def ready_workers(spark: SparkSession) -> None:
+    """Ship the package to the Python workers and keep their batches small.
+
+    Spark's own limit counts rows, and 10,000 long texts take hundreds of
+    megabytes in the executor and again in its workers.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
