@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +147,20 @@ def test_seed_ledger_pairs_new_learners_with_everyone(spark):
     assert len({(r[1], r[2]) for r in out}) == 14 and all(r[3] == 0 for r in out)
 
 
+def test_stored_pairs_take_less_than_a_byte_each(spark, tmp_path):
+    from peerlens.plans import jobs
+
+    names = [(f"learner{i:04}", None if i % 4 == 0 else D) for i in range(1100)]
+    spark.createDataFrame(names, PEERS).write.parquet(f"{tmp_path}/peers.parquet")
+    spark.createDataFrame([(40, "a", "b", 3)], LEDGER).write.parquet(f"{tmp_path}/ledger.parquet")
+    out = jobs.seed_ledger(spark, str(tmp_path))
+    pairs = 2 * 275 * 825 + 275 * 274
+    found = out.agg(F.count("*"), F.count_distinct("id"), F.min("id"), F.max("id"), F.count_distinct("checking_peer", "checked_peer")).first()
+    assert tuple(found) == (pairs, pairs, 41, 40 + pairs, pairs)
+    assert out.where("checking_peer = checked_peer").isEmpty()
+    assert sum(os.path.getsize(urlparse(f).path) for f in out.inputFiles()) < pairs
+
+
 def test_append_with_ids_follows_batch_order(spark):
     table = spark.createDataFrame([(10,), (12,)], "id long")
     batch = spark.createDataFrame([(s,) for s in (30, 5, 17, 2)], "seq long")
