@@ -21,7 +21,7 @@ def plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("rule", [integrity.pk_violations, integrity.unique_violations])
+@pytest.mark.parametrize("rule", [integrity.pk_violations, integrity.fk_violations, integrity.unique_violations])
 def test_keys_are_grouped_in_tasks_of_bounded_rows(spark, capsys, monkeypatch, rule):
     monkeypatch.setattr(frames, "TASK_ROWS", 10)
     s = school(spark, peers=[("p", D)], checks=[(i, "p" if i else "q", "C1_x", D) for i in range(25)])
