@@ -28,3 +28,10 @@ def test_keys_are_grouped_in_tasks_of_bounded_rows(spark, capsys, monkeypatch, r
     moves = [line for line in plan(rule(s), capsys).splitlines() if "Exchange" in line]
     assert moves and all("REPARTITION_BY_NUM" in line for line in moves)
     assert any(", 3)" in line for line in moves)
+
+
+def test_audit_marks_broken_references_without_moving_the_table(spark, capsys):
+    s = school(spark, peers=[("p", D)], tasks=[("C1_x", None, 10)], checks=[(1, "p", "C1_x", D), (2, "q", "C1_x", D), (2, "p", "C1_y", D)])
+    found = integrity.integrity_violations(s).where("table = 'checks'")
+    assert sorted(rows(found)) == [("checks", "foreign_key", "2"), ("checks", "foreign_key", "2"), ("checks", "primary_key", "2"), ("checks", "primary_key", "2")]
+    assert "hashpartitioning" not in plan(found, capsys)
