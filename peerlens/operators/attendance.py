@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.functions.frames import keep_max
+from peerlens.functions.frames import keep_max, written
 from peerlens.functions.graphs import undirected
 from peerlens.schema import ENTRY, EXIT
 
@@ -162,7 +162,9 @@ def daily_visits(gate_events: DataFrame, shortest_s: int = 1) -> DataFrame:
     """
     events = gate_events.where(
         F.col("date").isNotNull() & F.col("time_s").isNotNull() & F.col("state").isin(ENTRY, EXIT)
-    ).select("id", "peer", "date", "time_s", "state").distinct()
+    ).select("id", "peer", "date", "time_s", "state")
+    # Placed by learner and day first, the rows are moved once for both steps.
+    events = events.repartition("peer", "date").distinct()
     w = Window.partitionBy("peer", "date").orderBy("time_s", "id")
     following = events.select("peer", "date", "time_s", "state", F.lead("state").over(w).alias("next_state"), F.lead("time_s").over(w).alias("exit_s"))
     return following.where((F.col("state") == ENTRY) & (F.col("next_state") == EXIT) & (F.col("exit_s") - F.col("time_s") >= shortest_s)).select(
@@ -173,22 +175,28 @@ def daily_visits(gate_events: DataFrame, shortest_s: int = 1) -> DataFrame:
 def friends_on_campus(friends: DataFrame, gate_events: DataFrame) -> DataFrame:
     """Seconds that two friends spent on campus together, over all days.
 
-    Visits are cut at full hours, so a badge that comes and goes all day meets
-    a friend only within the same hours.  Columns: peer1, peer2,
-    seconds_together; peer1 is the smaller name.
+    A pair is compared only on the days when both came.  Visits are cut at
+    full hours, so a badge that comes and goes all day meets a friend only
+    within the same hours.  Columns: peer1, peer2, seconds_together; peer1 is
+    the smaller name.
     """
     pairs = undirected(friends, "peer1", "peer2")
     named = pairs.select(F.explode(F.array("a", "b")).alias("peer")).distinct()
+    closed = written(daily_visits(gate_events).join(named, "peer", "left_semi"), "friends_visits")
+    came = closed.groupBy("peer").agg(F.collect_set("date").alias("dates"))
+    both = pairs
+    for end in ("a", "b"):
+        both = both.join(came.withColumnsRenamed({"peer": end, "dates": f"dates_{end}"}), end)
+    both = both.select("a", "b", F.explode(F.array_intersect("dates_a", "dates_b")).alias("date"))
     hour, start = F.col("hour"), F.col("hour") * 3600
     hours = (
-        daily_visits(gate_events).join(named, "peer", "left_semi")
-        .withColumn("hour", F.explode(F.sequence(F.floor(F.col("entry_s") / 3600), F.floor((F.col("exit_s") - 1) / 3600))))
+        closed.withColumn("hour", F.explode(F.sequence(F.floor(F.col("entry_s") / 3600), F.floor((F.col("exit_s") - 1) / 3600))))
         .select("peer", "date", hour, F.greatest("entry_s", start).alias("since"), F.least("exit_s", start + 3600).alias("until"))
     )
     one = hours.withColumnsRenamed({"peer": "a", "since": "since_a", "until": "until_a"})
     other = hours.withColumnsRenamed({"peer": "b", "since": "since_b", "until": "until_b"})
     common = F.least("until_a", "until_b") - F.greatest("since_a", "since_b")
-    met = pairs.join(one, "a").join(other, ["b", "date", "hour"]).where(common > 0)
+    met = both.join(one, ["a", "date"]).join(other, ["b", "date", "hour"]).where(common > 0)
     return met.groupBy(F.col("a").alias("peer1"), F.col("b").alias("peer2")).agg(F.sum(common).alias("seconds_together"))
 
 

@@ -35,3 +35,10 @@ def test_audit_marks_broken_references_without_moving_the_table(spark, capsys):
     found = integrity.integrity_violations(s).where("table = 'checks'")
     assert sorted(rows(found)) == [("checks", "foreign_key", "2"), ("checks", "foreign_key", "2"), ("checks", "primary_key", "2"), ("checks", "primary_key", "2")]
     assert "hashpartitioning" not in plan(found, capsys)
+
+
+def test_visits_move_the_gate_events_once(spark, capsys):
+    gate = spark.createDataFrame([(1, "p", D, 10, 1), (2, "p", D, 20, 2), (2, "p", D, 20, 2)], GATE)
+    visits = attendance.daily_visits(gate)
+    assert plan(visits, capsys).count("Exchange") == 1
+    assert rows(visits) == [("p", D, 10, 20)]
