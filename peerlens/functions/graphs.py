@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.frames import written
+from peerlens.functions.ids import consecutive_ids
 
 
 def undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -40,12 +41,17 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has ``a`` and ``b`` for a step from a to b.  A node is in the
     group of the smallest node that reaches it if it leads back there.  The
-    edges between the others are searched again, until none is left.  Names are
-    put in a random order meanwhile, as sorted ones along a path would let the
-    smallest advance only a step a round.
+    edges between the others are searched again, until none is left.  Numbers
+    stand for the names meanwhile, as every round moves them.  Their order is
+    random, as sorted names along a path would let the smallest advance only a
+    step a round.
     """
-    shuffled = [F.concat(F.lpad(F.hex(F.xxhash64(end)), 16, "0"), end).alias(end) for end in ("a", "b")]
-    left, found = written(edges.where("a <> b").select(*shuffled).distinct(), "edges"), []
+    left, found = edges.where("a <> b").select("a", "b").distinct(), []
+    names = left.select(F.explode(F.array("a", "b")).alias("name")).distinct().withColumn("place", F.xxhash64("name"))
+    numbers = written(consecutive_ids(names, ["place", "name"], 0, "node").select("name", "node"), "nodes")
+    for end in ("a", "b"):
+        left = left.join(numbers.withColumnRenamed("name", end), end).drop(end).withColumnRenamed("node", f"node_{end}")
+    left = written(left.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "edges")
     while True:
         # Only nodes with a step in and a step out can be on a circle.
         turning = left.select(F.col("a").alias("node")).intersect(left.select(F.col("b").alias("node")))
@@ -65,8 +71,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
             left = left.join(ring.select(F.col("node").alias(end)), end, "left_anti")
         left = left.select("a", "b")
     if not found:
-        return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    named = reduce(DataFrame.unionByName, found).select(F.substring("node", 17, 2**30).alias("node"), "component")
+        return left.select(F.col("a").cast("string").alias("node"), F.col("b").cast("string").alias("component"))
+    named = reduce(DataFrame.unionByName, found).join(numbers, "node").select(F.col("name").alias("node"), "component")
     # A smallest node that no other leads back to is alone.
     rings = named.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size")).where("size > 1")
     return named.join(rings, "component").select("node", F.col("least").alias("component"))

@@ -42,3 +42,11 @@ def test_visits_move_the_gate_events_once(spark, capsys):
     visits = attendance.daily_visits(gate)
     assert plan(visits, capsys).count("Exchange") == 1
     assert rows(visits) == [("p", D, 10, 20)]
+
+
+def test_rings_are_searched_by_number(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graphs, "written", lambda df, name: stored.append((name, df.dtypes)) or frames.written(df, name))
+    steps = spark.createDataFrame([("x", "y"), ("y", "z"), ("z", "x"), ("z", "w"), ("w", "w")], "a string, b string")
+    assert sorted(rows(graphs.strong_components(steps))) == [("x", "x"), ("y", "x"), ("z", "x")]
+    assert all(kind == "bigint" for name, dtypes in stored if name != "nodes" for _, kind in dtypes)
