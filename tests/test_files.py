@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from peerlens.plans.dataset import dataset_export, dataset_load, loaded_school
+from peerlens.plans.dataset import dataset_export, dataset_load, judge_rows, loaded_school
 from peerlens.schema import SCHEMAS, TABLES
 from peerlens.sources.delimited import csv_export, csv_import, export_table, read_table_file
 from peerlens.sources.tables import load_school
@@ -179,3 +179,29 @@ def test_rejected_rows_do_not_block_later_ones(spark):
     found = reject_repeats(df, {"duplicate key": ["id"], "duplicate unique key": ["value"]}).collect()
     assert len(found) == len(rows)
     assert {r["_pos"]: r["reason"] is None for r in found} == {pos: reason is None for pos, reason in expected.items()}
+
+
+def test_valid_rows_stay_where_they_are_when_judged(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="load-plan-")
+    accepted = {
+        "peers": spark.createDataFrame([("p", None), ("q", D)], SCHEMAS["peers"]),
+        "checks": spark.createDataFrame([(1, "p", "C1_x", D)], SCHEMAS["checks"]),
+    }
+    events = [(1, 1, "q", "Start", 10), (2, 1, "q", "Success", 20), (2, 1, "q", "Failure", 30), (3, 9, "q", "Start", 5), (4, 1, "z", "Start", 5)]
+    export_table(spark.createDataFrame(events, SCHEMAS["reviews"]).coalesce(1), f"{folder}/reviews")
+    raw = read_table_file(spark, f"{folder}/reviews", "reviews", with_position=True)
+    judged = judge_rows("reviews", raw, accepted)
+    found = [(r["id"], r["reason"]) for r in judged.orderBy("_pos").collect()]
+    assert found == [(1, None), (2, None), (2, "duplicate key"), (3, "unknown check_id"), (4, "unknown checking_peer")]
+    capsys.readouterr()
+    judged.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_files_of_bounded_size_keep_the_order(spark):
+    folder = tempfile.mkdtemp(prefix="file-rows-")
+    export_table(spark.range(1, 12).selectExpr("'p' || id", "date(null)").coalesce(1), f"{folder}/peers", file_rows=4, compression="gzip")
+    files = sorted(f for f in os.listdir(f"{folder}/peers") if f.endswith(".gz"))
+    assert [spark.read.text(f"{folder}/peers/{f}").count() for f in files] == [5, 5, 4]
+    back = read_table_file(spark, f"{folder}/peers", "peers", with_position=True).orderBy("_file", "_pos")
+    assert [(r["nickname"], r["_file"]) for r in back.collect()] == [(f"p{i}", (i - 1) // 4) for i in range(1, 12)]
