@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.operators import attendance, commands, gate_order, integrity, matching, points, progress, references, social
-from peerlens.plans.storage import RISING_IDS, committed
+from peerlens.plans.storage import COMPACT, RISING_IDS, committed
 from peerlens.schema import SCHEMAS
 from peerlens.session import resumable_folder, run_folder
 from peerlens.sources.tables import School, load_school, read_table
@@ -268,7 +268,7 @@ def _commit_tables(spark: SparkSession, out: str, tables: dict[str, DataFrame])
     """Write each table to ``<out>/<name>`` unless an earlier run committed it."""
     for name, df in tables.items():
         if not committed(spark, f"{out}/{name}"):
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
+            df.write.mode("overwrite").options(**COMPACT).parquet(f"{out}/{name}")
 
 
 def _review_log_job(spark: SparkSession, root: str, job: str, run, tables: tuple[str, ...]) -> DataFrame:

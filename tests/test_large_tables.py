@@ -50,3 +50,15 @@ def test_rings_are_searched_by_number(spark, monkeypatch):
     steps = spark.createDataFrame([("x", "y"), ("y", "z"), ("z", "x"), ("z", "w"), ("w", "w")], "a string, b string")
     assert sorted(rows(graphs.strong_components(steps))) == [("x", "x"), ("y", "x"), ("z", "x")]
     assert all(kind == "bigint" for name, dtypes in stored if name != "nodes" for _, kind in dtypes)
+
+
+def test_rows_of_no_key_are_dropped_before_a_join_moves_them(spark, capsys):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 9 = 0, null, 'p' || id % 5000) as peer", "date_add(date'2026-01-01', int(id % 7)) as day")
+    keys = rows.where("id % 100 = 0 and peer is not null").select("peer", "day").distinct()
+    wanted = rows.join(keys, ["peer", "day"], "left_semi")
+    kept = frames.maybe_in(rows, keys)
+    assert wanted.count() > 100 and wanted.select(*rows.columns).exceptAll(kept).count() == 0
+    assert kept.count() < wanted.count() + 3_000
+    assert frames.maybe_in(rows, keys.limit(0)).count() == 0
+    steps = plan(kept.join(keys.hint("merge"), ["peer", "day"], "left_semi"), capsys)
+    assert 0 < steps.index("SortMergeJoin") < steps.index("Exchange hashpartitioning") < steps.index("BroadcastHashJoin")
